@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.checkpoints import cut
 from growthlens.functions.dates import utc_date, year_month
 
 THIRTY_DAYS_MICROS = 30 * 86_400 * 1_000_000
@@ -122,20 +123,20 @@ def referral_chain_depth(invites: DataFrame, max_rounds: int = 64) -> DataFrame:
     every round.
     """
     parents = referral_parents(invites)
-    state = parents.select(
+    state = cut(parents.select(
         "user_key",
         "parent_key",
         F.coalesce(F.col("parent_key"), F.col("user_key")).alias("anc"),
         F.when(F.col("parent_key").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.col("parent_key").isNull().alias("done"),
-    ).checkpoint()
-    pointers = state.select("user_key", "parent_key").checkpoint()
+    ))
+    pointers = state.select("user_key", "parent_key")
     roots = pointers.filter(F.col("parent_key").isNull()).select(F.col("user_key").alias("anc")).withColumn(
         "_root", F.lit(True)
     )
-    state = state.join(roots, "anc", "left").select(
+    state = cut(state.join(roots, "anc", "left").select(
         "user_key", "parent_key", "anc", "dist", (F.col("done") | F.coalesce(F.col("_root"), F.lit(False))).alias("done")
-    ).checkpoint()
+    ))
     unresolved = state.filter(~F.col("done")).count()
     rounds = 0
     while unresolved > 0 and rounds < max_rounds:
@@ -152,7 +153,7 @@ def referral_chain_depth(invites: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("dist") + F.col("_d2")).alias("dist"),
             F.col("_done2").alias("done"),
         )
-        state = state.filter(F.col("done")).unionByName(pending).checkpoint()
+        state = cut(state.filter(F.col("done")).unionByName(pending))
         left = state.filter(~F.col("done")).count()
         rounds += 1
         if left == unresolved:

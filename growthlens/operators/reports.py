@@ -322,3 +322,41 @@ def kpi_scorecard(
             )
         )
     )
+
+
+CUBE_DIMENSIONS = ("acquisition_channel", "device", "city_tier", "age_group")
+
+
+def segment_kpi_cube(u: DataFrame, dims: tuple[str, ...] = CUBE_DIMENSIONS) -> DataFrame:
+    """Core KPIs for every subset of the dimensions and every combination of their stored values.
+
+    grouped_by names the dimensions of the subset, so a rolled-up column
+    (null because it is outside the subset) is told apart from a stored null.
+    One scan: the cube expands each row once per subset before the partial
+    aggregation, so the shuffle carries only one row per group per task.
+    """
+    n = len(dims)
+    gid = F.grouping_id()
+    g = u.cube(*dims).agg(
+        gid.alias("_gid"),
+        rows().alias("users"),
+        count_where(is_verified()).alias("_v"),
+        count_where(is_investor()).alias("_i"),
+        count_where(is_active()).alias("_a"),
+        revenue_cents().alias("_rev"),
+    )
+    names = F.lit("")
+    parts = []
+    for i, d in enumerate(dims):
+        bit = 1 << (n - 1 - i)
+        parts.append(F.when((F.col("_gid").bitwiseAND(F.lit(bit))) == 0, F.lit(d)))
+    names = F.concat_ws(",", *parts)
+    return g.select(
+        names.alias("grouped_by"),
+        *dims,
+        "users",
+        pct(F.col("_v"), F.col("users")).alias("activation_pct"),
+        pct(F.col("_i"), F.col("users")).alias("conversion_pct"),
+        pct(F.col("_a"), F.col("users")).alias("retention_pct"),
+        arpu_of(F.col("_rev"), F.col("users")).alias("arpu"),
+    ).orderBy("grouped_by", *dims)

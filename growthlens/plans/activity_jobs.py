@@ -142,3 +142,11 @@ def referral_chain_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def referral_tree_sizes(spark: SparkSession, root: str) -> DataFrame:
     return referrals.referral_tree_sizes(referrals.referral_chain_depth(tables.referral_invites(spark, root)))
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from growthlens.operators import snapshot
+
+    return snapshot.reconcile_snapshot(
+        tables.app_users(spark, root), tables.user_profiles(spark, root), tables.app_sessions(spark, root)
+    )

@@ -213,3 +213,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_audit(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     return profile.snapshot_audit(_users(spark, root), as_of)
+
+
+def segment_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_kpi_cube(_users(spark, root))

@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.checkpoints import cut
 from growthlens.constants import AS_OF, PERIOD_START
 from growthlens.functions.dates import utc_date
 from growthlens.functions.exact import cents, cents_to_amount
@@ -64,11 +65,11 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
     clean_path, bad_path = f"{base}/sessions", f"{base}/sessions_quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = sessions.earliest_deliveries(batch).checkpoint()
+        first = cut(sessions.earliest_deliveries(batch))
         known = [t for t in (storage.read_if_exists(spark, clean_path), storage.read_if_exists(spark, bad_path)) if t is not None]
         for t in known:
             first = first.join(t.select("session_id"), "session_id", "left_anti")
-        first = first.checkpoint()
+        first = cut(first)
         bad = first.filter(sessions.impossible_clock(start))
         good = first.filter(~sessions.impossible_clock(start))
         bad.write.mode("append").parquet(bad_path)
@@ -111,7 +112,7 @@ def streaming_daily_active_users(
         existing = storage.read_if_exists(spark, seen_path)
         if existing is not None:
             first = first.join(existing.select("session_id"), "session_id", "left_anti")
-        first = first.select("session_id", "user_key", "started_at", "ingested_at").checkpoint()
+        first = cut(first.select("session_id", "user_key", "started_at", "ingested_at"))
         first.write.mode("append").parquet(seen_path)
         lag = F.unix_micros("ingested_at") - F.unix_micros("started_at")
         counted = first.filter(~sessions.impossible_clock(start) & (lag <= THREE_DAYS_MICROS)).withColumn(
@@ -143,7 +144,7 @@ def streaming_investment_totals(spark: SparkSession, root: str, out: str | None
     txn_path, totals_path = f"{base}/successful_transactions", f"{base}/user_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = money.successful(batch).select("txn_id", "user_key", "txn_ts", "amount_inr", "fee_inr").checkpoint()
+        ok = cut(money.successful(batch).select("txn_id", "user_key", "txn_ts", "amount_inr", "fee_inr"))
         insert_new_keys(spark, ok, txn_path, ["txn_id"])
         touched = ok.select("user_key").distinct()
         stored = spark.read.parquet(txn_path).join(touched, "user_key", "left_semi")
