@@ -337,3 +337,190 @@ SNAPSHOT_SQL = {
     "clamp_last_active": CLAMP_LAST_ACTIVE_SQL,
     "tenure_and_session_rate": TENURE_AND_SESSION_RATE_SQL,
 }
+
+_TIER1 = "('karavali', 'sundarpur', 'nilgaon', 'ravipuram', 'meghnagar', 'tarakonda')"
+_CITY_KEY = "lower(nfc_normalize(regexp_replace(regexp_replace(city, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')))"
+
+DERIVE_CITY_TIER_SQL = f"""
+SELECT user_id, city,
+       CASE WHEN city IS NULL THEN NULL WHEN {_CITY_KEY} IN {_TIER1} THEN 'Tier 1' ELSE 'Tier 2/3' END
+       AS city_tier_derived
+FROM app_users
+"""
+
+_PROPENSITY = """
+CASE WHEN c IS NULL OR a IS NULL THEN NULL ELSE LEAST(GREATEST(0.5 * c * a * t * d, 0.02), 0.98) END
+"""
+
+_SCORED = """
+scored AS (
+  SELECT *,
+    CASE acquisition_channel WHEN 'Organic' THEN 1.25 WHEN 'Referral' THEN 1.35
+      WHEN 'Paid Social (Meta/Insta)' THEN 0.75 WHEN 'Influencer' THEN 0.85 WHEN 'Google Ads' THEN 1.05
+      WHEN 'App Store Search' THEN 1.10 END::DOUBLE AS c,
+    CASE age_group WHEN '18-24' THEN 0.9 WHEN '25-34' THEN 1.15 WHEN '35-44' THEN 1.05 WHEN '45+' THEN 0.85 END::DOUBLE AS a,
+    CASE WHEN city_tier = 'Tier 1' THEN 1.1 ELSE 0.95 END::DOUBLE AS t,
+    CASE WHEN device = 'iOS' THEN 1.08 ELSE 1.0 END::DOUBLE AS d
+  FROM app_users)
+"""
+
+PROPENSITY_SCORE_SQL = f"""
+WITH {_SCORED}
+SELECT user_id, {_PROPENSITY} AS propensity FROM scored
+"""
+
+STAGE_LIKELIHOODS_SQL = f"""
+WITH {_SCORED}, p AS (
+  SELECT user_id, kyc_status, acquisition_channel, {_PROPENSITY} AS p,
+         CASE WHEN first_investment = 'Yes' THEN 1.0 ELSE 0.0 END AS inv
+  FROM scored)
+SELECT user_id, 0.35 + 0.4 * p AS p_verify,
+       CASE WHEN kyc_status = 'Verified' THEN CASE WHEN p IS NOT NULL THEN LEAST(GREATEST(0.85 * p, 0.03), 0.95) END
+            ELSE 0.0 END AS p_invest,
+       CASE WHEN acquisition_channel = 'Referral' THEN 0.0 ELSE 0.10 + 0.25 * inv END AS p_refer,
+       CASE WHEN p IS NOT NULL THEN LEAST(GREATEST(0.75 - 0.55 * p - 0.15 * inv, 0.03), 0.95) END AS p_churn
+FROM p
+"""
+
+GATE_INVESTMENT_SQL = """
+SELECT user_id,
+       CASE WHEN kyc_status = 'Verified' AND investment_amount > 0 THEN 'Yes' ELSE 'No' END AS first_investment_gated,
+       CASE WHEN kyc_status = 'Verified' AND investment_amount > 0
+            THEN round_even(LEAST(GREATEST(investment_amount, 50.0), 250000.0), 2) ELSE 0.0 END AS investment_amount_gated
+FROM app_users
+"""
+
+DERIVE_REFERRAL_STATUS_SQL = """
+WITH refs AS (
+  SELECT DISTINCT inviter_key FROM referral_invites
+  WHERE invitee_key IS NOT NULL AND invitee_key <> inviter_key),
+u AS (
+  SELECT *, CASE WHEN regexp_matches(user_id, '^U[0-9]+$') THEN CAST(substr(user_id, 2) AS BIGINT) - 100000 END AS k
+  FROM app_users)
+SELECT u.user_id, u.acquisition_channel,
+       CASE WHEN u.acquisition_channel = 'Referral' THEN 'Was Referred'
+            WHEN r.inviter_key IS NOT NULL THEN 'Referred Others' ELSE 'None' END AS referral_status_derived
+FROM u LEFT JOIN refs r ON r.inviter_key = u.k
+"""
+
+FEE_REVENUE_SQL = """
+WITH x AS (
+  SELECT user_id, first_investment,
+         CASE WHEN retention_days IS NOT NULL
+              THEN CAST(round(investment_amount * 100) AS HUGEINT) * GREATEST(retention_days, 15) END AS num
+  FROM app_users),
+q AS (SELECT *, abs(num) // 3750 AS fq, abs(num) % 3750 AS r FROM x)
+SELECT user_id,
+       CASE WHEN first_investment = 'Yes' THEN
+         CASE WHEN num IS NULL THEN NULL ELSE
+           CAST(sign(num) * (fq + CASE WHEN 2 * r > 3750 OR (2 * r = 3750 AND fq % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 100
+         END
+       ELSE 0.0 END AS revenue_derived
+FROM q
+"""
+
+ENGAGED_NON_INVESTORS_SQL = """
+WITH t AS (SELECT quantile_cont(session_count, 0.7) AS th FROM app_users),
+e AS (
+  SELECT user_id, session_count, revenue,
+         coalesce((first_investment IS NULL OR first_investment <> 'Yes') AND session_count > t.th, false) AS engaged
+  FROM app_users, t)
+SELECT user_id, session_count, engaged,
+       CASE WHEN engaged THEN CAST(CAST(revenue AS DECIMAL(18, 2)) + 13.50 AS DOUBLE) ELSE revenue END AS revenue_credited
+FROM e
+"""
+
+SEGMENT_MIX_SQL = """
+WITH l AS (
+  SELECT 'signup_month_of_year' AS dimension, CAST(month(signup_date) AS VARCHAR) AS segment FROM app_users
+  UNION ALL SELECT 'acquisition_channel', acquisition_channel FROM app_users
+  UNION ALL SELECT 'device', device FROM app_users
+  UNION ALL SELECT 'city', city FROM app_users
+  UNION ALL SELECT 'age_group', age_group FROM app_users),
+g AS (SELECT dimension, segment, count(*) AS users FROM l WHERE segment IS NOT NULL GROUP BY 1, 2)
+SELECT dimension, segment, CAST(users AS BIGINT) AS users,
+       CAST(users AS DOUBLE) / sum(users) OVER (PARTITION BY dimension) AS share
+FROM g
+"""
+
+
+def _bround3(a: str, b: str) -> str:
+    n = f"(CAST({a} AS HUGEINT) * 1000)"
+    return (
+        f"CASE WHEN ({b}) > 0 THEN CAST({n} // ({b}) + CASE WHEN 2 * ({n} % ({b})) > ({b}) "
+        f"OR (2 * ({n} % ({b})) = ({b}) AND ({n} // ({b})) % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 1000 END"
+    )
+
+
+def _mean_even(total: str, n: str) -> str:
+    return (
+        f"CASE WHEN ({n}) > 0 THEN CAST(sign({total}) * (abs({total}) // ({n}) + CASE WHEN 2 * (abs({total}) % ({n})) > ({n}) "
+        f"OR (2 * (abs({total}) % ({n})) = ({n}) AND (abs({total}) // ({n})) % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 100 END"
+    )
+
+
+DATASET_PROFILE_SQL = f"""
+WITH a AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE first_investment = 'Yes') AS inv,
+         count(*) FILTER (WHERE churn_status = 'Churned') AS ch,
+         sum({_CENTS}) AS rev, count(revenue) AS rn,
+         sum({_CENTS}) FILTER (WHERE first_investment = 'Yes') AS irev,
+         count(revenue) FILTER (WHERE first_investment = 'Yes') AS irn
+  FROM app_users)
+SELECT CAST(n AS BIGINT) AS row_count, {_bround3("inv", "n")} AS investment_rate, {_bround3("ch", "n")} AS churn_rate,
+       {_mean_even("rev", "rn")} AS avg_revenue, {_mean_even("irev", "irn")} AS avg_investor_revenue
+FROM a
+"""
+
+SNAPSHOT_AUDIT_SQL = f"""
+WITH a AS (
+  SELECT count(*) - count(DISTINCT user_id) AS duplicate_user_id,
+    count(*) FILTER (WHERE user_id IS NULL OR signup_date IS NULL OR acquisition_channel IS NULL OR device IS NULL
+      OR city IS NULL OR city_tier IS NULL OR age_group IS NULL OR kyc_status IS NULL OR first_investment IS NULL
+      OR investment_amount IS NULL OR referral_status IS NULL OR session_count IS NULL OR last_active_date IS NULL
+      OR retention_days IS NULL OR revenue IS NULL OR churn_status IS NULL) AS null_value,
+    count(*) FILTER (WHERE coalesce(acquisition_channel NOT IN ('Organic', 'Referral', 'Paid Social (Meta/Insta)',
+        'Influencer', 'Google Ads', 'App Store Search'), false)
+      OR coalesce(device NOT IN ('Android', 'iOS'), false)
+      OR coalesce(city_tier NOT IN ('Tier 1', 'Tier 2/3'), false)
+      OR coalesce(age_group NOT IN ('18-24', '25-34', '35-44', '45+'), false)
+      OR coalesce(kyc_status NOT IN ('Verified', 'In Progress', 'Rejected', 'Not Started'), false)
+      OR coalesce(first_investment NOT IN ('Yes', 'No'), false)
+      OR coalesce(referral_status NOT IN ('Was Referred', 'Referred Others', 'None'), false)
+      OR coalesce(churn_status NOT IN ('Active', 'Churned'), false)) AS unknown_label,
+    count(*) FILTER (WHERE coalesce((city_tier = 'Tier 1') <> ({_CITY_KEY} IN {_TIER1}), false)) AS tier_mismatch,
+    count(*) FILTER (WHERE coalesce(first_investment = 'Yes' AND kyc_status <> 'Verified', false)) AS investor_not_verified,
+    count(*) FILTER (WHERE coalesce(first_investment = 'Yes' AND (investment_amount < 50 OR investment_amount > 250000), false)
+      OR coalesce(first_investment <> 'Yes' AND investment_amount <> 0, false)) AS amount_out_of_range,
+    count(*) FILTER (WHERE coalesce((referral_status = 'Was Referred') <> (acquisition_channel = 'Referral'), false))
+      AS referral_mismatch,
+    count(*) FILTER (WHERE coalesce(session_count < 1, false)) AS sessions_below_one,
+    count(*) FILTER (WHERE coalesce(revenue < 0, false)) AS negative_revenue,
+    count(*) FILTER (WHERE coalesce(last_active_date < signup_date, false) OR coalesce(signup_date > DATE '2026-06-30', false)
+      OR coalesce(last_active_date > DATE '2026-06-30', false)) AS date_out_of_range,
+    count(*) FILTER (WHERE coalesce(retention_days <> date_diff('day', signup_date, last_active_date), false))
+      AS retention_days_mismatch,
+    count(*) FILTER (WHERE coalesce(churn_status <> CASE WHEN date_diff('day', last_active_date, DATE '2026-06-30') < 30
+      THEN 'Active' WHEN date_diff('day', last_active_date, DATE '2026-06-30') >= 30 THEN 'Churned' END, false))
+      AS churn_label_mismatch
+  FROM app_users)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM a
+UNPIVOT (violations FOR rule IN (duplicate_user_id, null_value, unknown_label, tier_mismatch, investor_not_verified,
+  amount_out_of_range, referral_mismatch, sessions_below_one, negative_revenue, date_out_of_range,
+  retention_days_mismatch, churn_label_mismatch))
+"""
+
+SEGMENT_SQL = {
+    "derive_city_tier": DERIVE_CITY_TIER_SQL,
+    "propensity_score": PROPENSITY_SCORE_SQL,
+    "stage_likelihoods": STAGE_LIKELIHOODS_SQL,
+    "gate_investment": GATE_INVESTMENT_SQL,
+    "derive_referral_status": DERIVE_REFERRAL_STATUS_SQL,
+    "fee_revenue": FEE_REVENUE_SQL,
+    "engaged_non_investors": ENGAGED_NON_INVESTORS_SQL,
+    "segment_mix": SEGMENT_MIX_SQL,
+    "dataset_profile": DATASET_PROFILE_SQL,
+    "snapshot_audit": SNAPSHOT_AUDIT_SQL,
+}
+SNAPSHOT_SQL.update(SEGMENT_SQL)
