@@ -55,9 +55,12 @@ def _status(c: str, values: tuple[str, ...]) -> str:
 
 _PROFILES = f"""
 signup AS (SELECT user_key, min(signup_ts) AS signup_ts FROM user_profiles GROUP BY user_key),
-current AS (
-  SELECT user_key, arg_max_null(acquisition_channel, updated_at) AS raw_channel
-  FROM user_profiles GROUP BY user_key),
+latest AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, signup_ts DESC NULLS LAST,
+    acquisition_channel DESC NULLS LAST, device DESC NULLS LAST, city DESC NULLS LAST, age_group DESC NULLS LAST,
+    referrer_key DESC NULLS LAST, install_referrer DESC NULLS LAST) = 1),
+current AS (SELECT user_key, acquisition_channel AS raw_channel FROM latest),
 chan AS (SELECT user_key, {_channel("raw_channel")} AS channel FROM current),
 cohort AS (
   SELECT s.user_key, s.signup_ts, {_utc("s.signup_ts")} AS sd,
@@ -468,3 +471,195 @@ ACTIVITY_SQL = {
     "streaming_investment_totals": STREAMING_INVESTMENT_TOTALS_SQL,
     "segment_kpi_cube": SEGMENT_KPI_CUBE_SQL,
 }
+
+
+def _label(c: str, values: tuple[str, ...]) -> str:
+    return _status(c, values)
+
+
+_CITY_CLEAN = (
+    "array_to_string(list_transform(string_split(nfc_normalize(regexp_replace(regexp_replace({c}, "
+    "'^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+)
+
+BUILD_USER_SNAPSHOT_SQL = f"""
+WITH {_VALID}, {_KYC},
+latest AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, signup_ts DESC NULLS LAST,
+    acquisition_channel DESC NULLS LAST, device DESC NULLS LAST, city DESC NULLS LAST, age_group DESC NULLS LAST,
+    referrer_key DESC NULLS LAST, install_referrer DESC NULLS LAST) = 1),
+cur AS (
+  SELECT l.user_key, l.acquisition_channel AS ch, l.device AS dv, l.city AS ct, l.age_group AS ag, s.signup_ts
+  FROM latest l JOIN (SELECT user_key, min(signup_ts) AS signup_ts FROM user_profiles GROUP BY user_key) s
+    ON s.user_key = l.user_key),
+clean AS (
+  SELECT user_key, {_channel("ch")} AS acquisition_channel, {_label("dv", ("Android", "iOS"))} AS device,
+         CASE WHEN ct IS NOT NULL THEN {_CITY_CLEAN.format(c="ct")} END AS city,
+         {_label("ag", ("18-24", "25-34", "35-44", "45+"))} AS age_group,
+         {_utc("signup_ts")} AS signup_date
+  FROM cur),
+act AS (SELECT user_key, count(*) AS n, max(d) AS last_d FROM valid GROUP BY user_key),
+dep AS (
+  SELECT user_key, arg_min(amount_inr, (txn_ts, txn_id)) AS amount FROM investments
+  WHERE kind = 'deposit' AND {_status("status", ("success", "failed", "pending"))} = 'success' GROUP BY user_key),
+once AS (SELECT DISTINCT ON (txn_id) * FROM investments ORDER BY txn_id),
+rev AS (
+  SELECT user_key, sum(CAST(round(fee_inr * 100) AS HUGEINT)) AS cents FROM once
+  WHERE {_status("status", ("success", "failed", "pending"))} = 'success' GROUP BY user_key),
+refs AS (SELECT DISTINCT inviter_key FROM referral_invites WHERE invitee_key IS NOT NULL AND invitee_key <> inviter_key)
+SELECT 'U' || CAST(c.user_key + 100000 AS VARCHAR) AS user_id, c.signup_date, c.acquisition_channel, c.device, c.city,
+       CASE WHEN c.city IS NULL THEN NULL
+            WHEN lower(c.city) IN ('karavali', 'sundarpur', 'nilgaon', 'ravipuram', 'meghnagar', 'tarakonda')
+            THEN 'Tier 1' ELSE 'Tier 2/3' END AS city_tier,
+       c.age_group, coalesce(kyc.kyc_status, 'Not Started') AS kyc_status,
+       CASE WHEN dep.amount IS NOT NULL THEN 'Yes' ELSE 'No' END AS first_investment,
+       coalesce(dep.amount, 0.0) AS investment_amount,
+       CASE WHEN c.acquisition_channel = 'Referral' THEN 'Was Referred'
+            WHEN refs.inviter_key IS NOT NULL THEN 'Referred Others' ELSE 'None' END AS referral_status,
+       CAST(coalesce(act.n, 0) AS BIGINT) AS session_count, act.last_d AS last_active_date,
+       CAST(CASE WHEN act.last_d IS NOT NULL AND c.signup_date IS NOT NULL
+                 THEN GREATEST(date_diff('day', c.signup_date, act.last_d), 0) END AS INTEGER) AS retention_days,
+       CAST(coalesce(rev.cents, 0) AS DOUBLE) / 100 AS revenue,
+       CASE WHEN act.last_d >= DATE '2026-06-01' THEN 'Active' ELSE 'Churned' END AS churn_status
+FROM clean c
+LEFT JOIN act ON act.user_key = c.user_key
+LEFT JOIN kyc ON kyc.user_key = c.user_key
+LEFT JOIN dep ON dep.user_key = c.user_key
+LEFT JOIN rev ON rev.user_key = c.user_key
+LEFT JOIN refs ON refs.inviter_key = c.user_key
+"""
+
+SNAPSHOT_RECONCILIATION_SQL = f"""
+WITH {_VALID},
+latest AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, signup_ts DESC NULLS LAST,
+    acquisition_channel DESC NULLS LAST, device DESC NULLS LAST, city DESC NULLS LAST, age_group DESC NULLS LAST,
+    referrer_key DESC NULLS LAST, install_referrer DESC NULLS LAST) = 1),
+cur AS (SELECT user_key, {_channel("acquisition_channel")} AS ch FROM latest),
+act AS (SELECT user_key, count(*) AS n, max(d) AS last_d FROM valid GROUP BY user_key),
+exp AS (
+  SELECT *, CASE WHEN regexp_matches(user_id, '^U[0-9]+$') THEN CAST(substr(user_id, 2) AS BIGINT) - 100000 END AS k,
+         {_channel("acquisition_channel")} AS ech
+  FROM app_users),
+j AS (
+  SELECT exp.*, cur.user_key AS known, cur.ch, coalesce(act.n, 0) AS n, act.last_d
+  FROM exp LEFT JOIN cur ON cur.user_key = exp.k LEFT JOIN act ON act.user_key = exp.k),
+m AS (
+  SELECT count(*) FILTER (WHERE known IS NOT NULL) AS rows_compared,
+         count(*) FILTER (WHERE known IS NULL) AS missing_in_profiles,
+         count(*) FILTER (WHERE known IS NOT NULL AND session_count IS DISTINCT FROM n) AS session_count_mismatch,
+         count(*) FILTER (WHERE known IS NOT NULL AND last_active_date IS DISTINCT FROM last_d) AS last_active_mismatch,
+         count(*) FILTER (WHERE known IS NOT NULL AND ech IS DISTINCT FROM ch) AS channel_mismatch
+  FROM j),
+miss AS (SELECT count(*) AS missing_in_export FROM cur WHERE user_key NOT IN (SELECT k FROM exp WHERE k IS NOT NULL))
+SELECT metric, CAST(value AS BIGINT) AS value FROM (
+  SELECT 'rows_compared' AS metric, rows_compared AS value FROM m UNION ALL
+  SELECT 'missing_in_profiles', missing_in_profiles FROM m UNION ALL
+  SELECT 'missing_in_export', missing_in_export FROM miss UNION ALL
+  SELECT 'session_count_mismatch', session_count_mismatch FROM m UNION ALL
+  SELECT 'last_active_mismatch', last_active_mismatch FROM m UNION ALL
+  SELECT 'channel_mismatch', channel_mismatch FROM m)
+"""
+
+ACTIVITY_SQL["build_user_snapshot"] = BUILD_USER_SNAPSHOT_SQL
+ACTIVITY_SQL["snapshot_reconciliation"] = SNAPSHOT_RECONCILIATION_SQL
+
+_LATEST = """latest AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, signup_ts DESC NULLS LAST,
+    acquisition_channel DESC NULLS LAST, device DESC NULLS LAST, city DESC NULLS LAST, age_group DESC NULLS LAST,
+    referrer_key DESC NULLS LAST, install_referrer DESC NULLS LAST) = 1)"""
+
+CURRENT_PROFILES_SQL = f"""
+WITH {_LATEST}
+SELECT user_key, updated_at, signup_ts, acquisition_channel, device, city, age_group, referrer_key, install_referrer
+FROM latest
+"""
+
+PROFILE_HISTORY_SQL = """
+WITH v AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_key, updated_at ORDER BY signup_ts DESC NULLS LAST,
+    acquisition_channel DESC NULLS LAST, device DESC NULLS LAST, city DESC NULLS LAST, age_group DESC NULLS LAST,
+    referrer_key DESC NULLS LAST, install_referrer DESC NULLS LAST) = 1)
+SELECT user_key, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY user_key ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY user_key ORDER BY updated_at) IS NULL AS is_current,
+       signup_ts, acquisition_channel, device, city, age_group, referrer_key, install_referrer
+FROM v
+"""
+
+
+def _norm(c: str, values: tuple[str, ...]) -> str:
+    return f"coalesce({_status(c, values)}, {c})"
+
+
+_DOMAINS = {
+    "acquisition_channel": ("Organic", "Referral", "Paid Social (Meta/Insta)", "Influencer", "Google Ads", "App Store Search"),
+    "device": ("Android", "iOS"),
+    "city_tier": ("Tier 1", "Tier 2/3"),
+    "age_group": ("18-24", "25-34", "35-44", "45+"),
+    "kyc_status": ("Verified", "In Progress", "Rejected", "Not Started"),
+    "first_investment": ("Yes", "No"),
+    "referral_status": ("Was Referred", "Referred Others", "None"),
+    "churn_status": ("Active", "Churned"),
+}
+
+_UNKNOWN = " OR ".join(f"({c} IS NOT NULL AND {_status(c, v)} IS NULL)" for c, v in _DOMAINS.items())
+
+_CLEAN_EXPORT = f"""
+n AS (
+  SELECT user_id, signup_date,
+         {_norm("acquisition_channel", _DOMAINS["acquisition_channel"])} AS acquisition_channel,
+         {_norm("device", _DOMAINS["device"])} AS device,
+         CASE WHEN city IS NOT NULL THEN {_CITY_CLEAN.format(c="city")} END AS city,
+         {_norm("city_tier", _DOMAINS["city_tier"])} AS city_tier,
+         {_norm("age_group", _DOMAINS["age_group"])} AS age_group,
+         {_norm("kyc_status", _DOMAINS["kyc_status"])} AS kyc_status,
+         {_norm("first_investment", _DOMAINS["first_investment"])} AS first_investment,
+         investment_amount,
+         {_norm("referral_status", _DOMAINS["referral_status"])} AS referral_status,
+         session_count, last_active_date, retention_days, revenue,
+         {_norm("churn_status", _DOMAINS["churn_status"])} AS churn_status,
+         coalesce({_UNKNOWN}, false) AS unknown
+  FROM app_users),
+ok AS (
+  SELECT * FROM n
+  WHERE NOT unknown
+    AND NOT coalesce(first_investment = 'Yes' AND kyc_status <> 'Verified', false)
+    AND NOT coalesce(first_investment = 'Yes' AND (investment_amount < 50 OR investment_amount > 250000), false)
+    AND NOT coalesce(first_investment = 'No' AND investment_amount <> 0, false)
+    AND NOT coalesce(last_active_date < signup_date, false)
+    AND NOT coalesce(session_count < 1, false)
+    AND NOT coalesce(revenue < 0, false)),
+clean AS (
+  SELECT * EXCLUDE (unknown) FROM ok
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY last_active_date IS NOT NULL DESC,
+    last_active_date DESC NULLS LAST, signup_date DESC NULLS LAST, acquisition_channel DESC NULLS LAST,
+    device DESC NULLS LAST, city DESC NULLS LAST, city_tier DESC NULLS LAST, age_group DESC NULLS LAST,
+    kyc_status DESC NULLS LAST, first_investment DESC NULLS LAST, investment_amount DESC NULLS LAST,
+    referral_status DESC NULLS LAST, session_count DESC NULLS LAST, retention_days DESC NULLS LAST,
+    revenue DESC NULLS LAST, churn_status DESC NULLS LAST) = 1)
+"""
+
+LOAD_USERS_EXPORT_SQL = f"""
+WITH {_CLEAN_EXPORT}
+SELECT * FROM clean
+"""
+
+EXPORT_SNAPSHOT_CSV_SQL = f"""
+WITH {_CLEAN_EXPORT}
+SELECT user_id, strftime(signup_date, '%Y-%m-%d') AS signup_date, acquisition_channel, device, city, city_tier,
+       age_group, kyc_status, first_investment, CAST(CAST(investment_amount AS DECIMAL(18, 2)) AS VARCHAR) AS investment_amount,
+       referral_status, CAST(session_count AS VARCHAR) AS session_count,
+       strftime(last_active_date, '%Y-%m-%d') AS last_active_date, CAST(retention_days AS VARCHAR) AS retention_days,
+       CAST(CAST(revenue AS DECIMAL(18, 2)) AS VARCHAR) AS revenue, churn_status
+FROM clean
+"""
+
+ACTIVITY_SQL["current_profiles"] = CURRENT_PROFILES_SQL
+ACTIVITY_SQL["profile_history"] = PROFILE_HISTORY_SQL
+ACTIVITY_SQL["load_users_export"] = LOAD_USERS_EXPORT_SQL
+ACTIVITY_SQL["export_snapshot_csv"] = EXPORT_SNAPSHOT_CSV_SQL

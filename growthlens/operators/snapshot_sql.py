@@ -524,3 +524,25 @@ SEGMENT_SQL = {
     "snapshot_audit": SNAPSHOT_AUDIT_SQL,
 }
 SNAPSHOT_SQL.update(SEGMENT_SQL)
+
+_SCORECARD_PARTS = (
+    ("total_users", "total_users", TOTAL_USERS_SQL),
+    ("mau", "mau", MAU_SQL),
+    ("activation_rate_pct", "activation_rate_pct", ACTIVATION_RATE_SQL),
+    ("conversion_rate_pct", "conversion_rate_pct", CONVERSION_RATE_SQL),
+    ("kyc_completion_rate_pct", "kyc_completion_rate_pct", KYC_COMPLETION_RATE_SQL),
+    ("first_investment_rate_pct", "first_investment_rate_pct", FIRST_INVESTMENT_RATE_SQL),
+    ("retention_rate_pct", "retention_rate_pct", RETENTION_RATE_SQL),
+    ("churn_rate_pct", "churn_rate_pct", CHURN_RATE_SQL),
+    ("arpu", "arpu", ARPU_SQL),
+    ("arppu", "arppu", ARPPU_SQL),
+    ("estimated_ltv", "estimated_ltv", ESTIMATED_LTV_SQL),
+    ("referral_rate_pct", "referral_rate_pct", REFERRAL_RATE_SQL),
+    ("cac_min_inr", "min_cac", CAC_SPREAD_SQL),
+    ("cac_max_inr", "max_cac", CAC_SPREAD_SQL),
+)
+
+KPI_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{kpi}' AS kpi, CAST({col} AS DOUBLE) AS value FROM ({sql.strip()})" for kpi, col, sql in _SCORECARD_PARTS
+)
+SNAPSHOT_SQL["kpi_scorecard"] = KPI_SCORECARD_SQL

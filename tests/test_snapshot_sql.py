@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 JOBS = {
+    "kpi_scorecard": snapshot_jobs.kpi_scorecard_table,
     "kyc_distribution": snapshot_jobs.kyc_distribution,
     "derive_retention_days": snapshot_jobs.derive_retention_days,
     "churn_label": snapshot_jobs.churn_label,
