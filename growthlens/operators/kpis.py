@@ -52,26 +52,35 @@ def new_users_by_month(u: DataFrame) -> DataFrame:
     )
 
 
+def _active_within(u: DataFrame, ref_date: _dt.date, days: int, name: str) -> DataFrame:
+    """Rows last active in the days-long window ending at ref_date.
+
+    The window is a plain filter, so its bounds reach the Parquet scan and
+    row groups outside the window are skipped.
+    """
+    return u.filter(seen_within(ref_date, days)).agg(rows().alias(name))
+
+
 def dau(u: DataFrame, ref_date: _dt.date = REF_DATE) -> DataFrame:
     """Rows whose last active date is ref_date (the last-active proxy of DAU)."""
-    return u.agg(count_where(seen_within(ref_date, 1)).alias("dau"))
+    return _active_within(u, ref_date, 1, "dau")
 
 
 def wau(u: DataFrame, ref_date: _dt.date = REF_DATE) -> DataFrame:
     """Rows last active in the 7 days ending at ref_date."""
-    return u.agg(count_where(seen_within(ref_date, 7)).alias("wau"))
+    return _active_within(u, ref_date, 7, "wau")
 
 
 def mau(u: DataFrame, ref_date: _dt.date = REF_DATE) -> DataFrame:
     """Rows last active in the 30 days ending at ref_date."""
-    return u.agg(count_where(seen_within(ref_date, 30)).alias("mau"))
+    return _active_within(u, ref_date, 30, "mau")
 
 
 def dau_mau_stickiness(u: DataFrame, ref_date: _dt.date = REF_DATE) -> DataFrame:
-    """DAU over MAU as an unrounded fraction, from one scan; null when MAU is 0."""
-    d = count_where(seen_within(ref_date, 1))
-    m = count_where(seen_within(ref_date, 30))
-    return u.agg(F.try_divide(d.cast("double"), m).alias("dau_mau_stickiness"))
+    """DAU over MAU as an unrounded fraction, from one filtered scan; null when MAU is 0."""
+    monthly = u.filter(seen_within(ref_date, 30))
+    d = count_where(F.col("last_active_date") == F.lit(ref_date))
+    return monthly.agg(F.try_divide(d.cast("double"), rows()).alias("dau_mau_stickiness"))
 
 
 def activation_rate(u: DataFrame) -> DataFrame:

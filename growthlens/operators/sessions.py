@@ -46,29 +46,36 @@ def impossible_clock(start: _dt.date = PERIOD_START) -> Column:
     return (F.col("started_at") > F.col("ingested_at")) | (F.col("started_at") < F.lit(utc_midnight(start)))
 
 
-def earliest_deliveries(sessions: DataFrame) -> DataFrame:
-    """One row per session_id: its earliest delivery (smallest ingested_at), all columns."""
-    others = [c for c in SESSION_COLUMNS if c not in ("session_id", "ingested_at")]
+def earliest_deliveries(sessions: DataFrame, columns: tuple[str, ...] = SESSION_COLUMNS) -> DataFrame:
+    """One row per session_id: its earliest delivery (smallest ingested_at).
+
+    Only the named columns are carried (session_id, started_at and
+    ingested_at always are), so a query that needs three columns reads three.
+    """
+    keep = [c for c in SESSION_COLUMNS if c in set(columns) | {"session_id", "started_at", "ingested_at"}]
+    others = [c for c in keep if c not in ("session_id", "ingested_at")]
     first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in others])).alias("_first")
-    return sessions.groupBy("session_id").agg(first).select(
-        "session_id", *[F.col(f"_first.{c}").alias(c) for c in SESSION_COLUMNS if c != "session_id"]
-    ).select(*SESSION_COLUMNS)
+    return sessions.select(*keep).groupBy("session_id").agg(first).select(
+        "session_id", *[F.col(f"_first.{c}").alias(c) for c in keep if c != "session_id"]
+    ).select(*keep)
 
 
 def valid_sessions(
     sessions: DataFrame,
     start: _dt.date = PERIOD_START,
     end: _dt.date | None = None,
+    columns: tuple[str, ...] = SESSION_COLUMNS,
 ) -> DataFrame:
     """Sessions kept once with their earliest delivery, impossible clocks removed.
 
     With end given, only sessions whose UTC start date is at most end are
-    kept; both bounds are applied before the de-duplication shuffle.
+    kept; both bounds are applied before the de-duplication shuffle and reach
+    the Parquet scan, as copies of a session share started_at.
     """
     s = sessions.filter(F.col("started_at") >= F.lit(utc_midnight(start)))
     if end is not None:
         s = s.filter(F.col("started_at") < F.lit(utc_midnight(end + _dt.timedelta(days=1))))
-    first = earliest_deliveries(s)
+    first = earliest_deliveries(s, columns)
     return first.filter(F.col("started_at") <= F.col("ingested_at"))
 
 
@@ -98,7 +105,7 @@ def daily_active_users(
 ) -> DataFrame:
     """True DAU and sessions per UTC day of started_at, zeros on days without sessions."""
     per_day = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("user_key",)))
         .groupBy("activity_date")
         .agg(F.count_distinct("user_key").alias("dau"), F.count(F.lit(1)).alias("sessions"))
     )
@@ -123,7 +130,7 @@ def approx_daily_active_users(
 ) -> DataFrame:
     """DAU estimated with HyperLogLog++ sketches (mergeable, order-independent); exact sessions."""
     per_day = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("user_key",)))
         .groupBy("activity_date")
         .agg(F.approx_count_distinct("user_key", rsd).alias("approx_dau"), F.count(F.lit(1)).alias("sessions"))
     )
@@ -154,7 +161,7 @@ def rolling_active_users(
     rows. Intervals become +1/-1 events summed per day, and a running sum
     over the few hundred calendar days gives the distinct counts.
     """
-    pairs = active_days(valid_sessions(sessions, start, end))
+    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",)))
     prev = F.lag("activity_date").over(Window.partitionBy("user_key").orderBy("activity_date"))
     pairs = pairs.withColumn("_prev", prev)
     events = []
@@ -211,7 +218,7 @@ def cohort_retention_matrix(
     """Share of each signup-month cohort active in each later calendar month, zeros included."""
     users = cohort_users(profiles).select("user_key", "cohort_start")
     months = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("user_key",)))
         .select("user_key", F.trunc("activity_date", "month").alias("month"))
         .distinct()
     )
@@ -245,7 +252,7 @@ def day_n_retention(
     users = cohort_users(profiles).select("user_key", "signup_date").withColumn(
         "cohort_week", week_monday(F.col("signup_date"))
     )
-    pairs = active_days(valid_sessions(sessions, start, end))
+    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",)))
     hits = (
         pairs.join(users.select("user_key", "signup_date"), "user_key")
         .withColumn("_n", F.datediff("activity_date", "signup_date"))
@@ -272,7 +279,7 @@ def growth_accounting(
 ) -> DataFrame:
     """Monthly active users split into new, retained and resurrected, with churned and quick ratio."""
     months = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("user_key",)))
         .select("user_key", F.trunc("activity_date", "month").alias("month"))
         .distinct()
     )
@@ -328,7 +335,7 @@ def per_user_activity(
     """
     recent_from = end - _dt.timedelta(days=window_days - 1)
     counts = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("user_key",)))
         .groupBy("user_key")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -376,7 +383,7 @@ def top_users_by_sessions(
     sessions: DataFrame, k: int = 100, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF
 ) -> DataFrame:
     """The k users with most valid sessions; the ranking is a bounded top-k, not a global sort."""
-    counts = valid_sessions(sessions, start, end).groupBy("user_key").agg(F.count(F.lit(1)).alias("sessions"))
+    counts = valid_sessions(sessions, start, end, ("user_key",)).groupBy("user_key").agg(F.count(F.lit(1)).alias("sessions"))
     top = counts.orderBy(F.desc("sessions"), F.asc("user_key")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("sessions"), F.asc("user_key")))
     return top.select(rank.cast("int").alias("rank"), "user_key", "sessions").orderBy("rank")
@@ -385,7 +392,7 @@ def top_users_by_sessions(
 def app_version_adoption(sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF) -> DataFrame:
     """Weekly share of valid sessions per app version."""
     g = (
-        with_day(valid_sessions(sessions, start, end))
+        with_day(valid_sessions(sessions, start, end, ("app_version",)))
         .groupBy(week_monday(F.col("activity_date")).alias("week_start"), "app_version")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
@@ -438,7 +445,7 @@ def approx_session_duration_quantiles(
     sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF, accuracy: int = 10000
 ) -> DataFrame:
     """Approximate p50, p90 and p99 session duration per app version from mergeable sketches."""
-    v = valid_sessions(sessions, start, end).filter(F.col("duration_s").isNotNull())
+    v = valid_sessions(sessions, start, end, ("app_version", "duration_s")).filter(F.col("duration_s").isNotNull())
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
     return (
         v.groupBy("app_version")

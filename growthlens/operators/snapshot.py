@@ -117,7 +117,7 @@ def build_snapshot(
     current = profiles.cleaned_current_profiles(user_profiles)
     signup = sessions.signups(user_profiles).select("user_key", utc_date(F.col("signup_ts")).alias("signup_date"))
     activity = (
-        sessions.with_day(sessions.valid_sessions(app_sessions, start, as_of))
+        sessions.with_day(sessions.valid_sessions(app_sessions, start, as_of, ("user_key",)))
         .groupBy("user_key")
         .agg(F.count(F.lit(1)).alias("session_count"), F.max("activity_date").alias("last_active_date"))
     )
@@ -184,7 +184,7 @@ def reconcile_snapshot(
         F.col("user_key").alias("_key"), F.col("channel").alias("_profile_channel"), F.lit(True).alias("_known")
     )
     activity = (
-        sessions.with_day(sessions.valid_sessions(app_sessions, start, as_of))
+        sessions.with_day(sessions.valid_sessions(app_sessions, start, as_of, ("user_key",)))
         .groupBy(F.col("user_key").alias("_key"))
         .agg(F.count(F.lit(1)).alias("_sessions"), F.max("activity_date").alias("_last"))
     )
