@@ -56,12 +56,17 @@ def user_id_of(user_key: Column, prefix: str = USER_ID_PREFIX, offset: int = USE
     return F.concat(F.lit(prefix), (user_key + offset).cast("string"))
 
 
-def city_tier_of(city: Column, tier1: Iterable[str] = TIER1_CITIES) -> Column:
-    """Tier 1 for a city in tier1 (ignoring case, spacing and Unicode form), else Tier 2/3."""
+def city_tier_of(city: Column, tier1: Iterable[str] = TIER1_CITIES, cleaned: bool = False) -> Column:
+    """Tier 1 for a city in tier1 (ignoring case, spacing and Unicode form), else Tier 2/3.
+
+    With cleaned=True the city is known to be cleaned already (spacing
+    squashed, NFC), so only case is folded.
+    """
     keys = [c.lower() for c in tier1]
-    return F.when(city.isNull(), F.lit(None).cast("string")).when(
-        city_key(city).isin(*keys), F.lit("Tier 1")
-    ).otherwise(F.lit("Tier 2/3"))
+    key = F.lower(city) if cleaned else city_key(city)
+    return F.when(city.isNull(), F.lit(None).cast("string")).when(key.isin(*keys), F.lit("Tier 1")).otherwise(
+        F.lit("Tier 2/3")
+    )
 
 
 def derive_city_tier(u: DataFrame, tier1: Iterable[str] = TIER1_CITIES) -> DataFrame:

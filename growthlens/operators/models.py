@@ -9,11 +9,16 @@ matrix the size of the feature count reaches the driver. Where the optimum
 lies at infinity (a category whose users all convert, say), the iterations
 keep pushing that coefficient outwards until its probabilities reach their
 limit within tolerance.
+
+The per-row work of an iteration runs in NumPy inside each task (Arrow
+batches via mapInPandas); only one gradient and one Hessian per partition
+are added up by Spark.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -48,6 +53,27 @@ def _dot(x: Column, beta: np.ndarray) -> Column:
     return F.aggregate(F.zip_with(x, coef, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _partial_sums(beta: np.ndarray):
+    """A mapInPandas function: per-partition gradient and Hessian of the log-likelihood at beta."""
+    d = len(beta)
+
+    def run(batches):
+        g = np.zeros(d)
+        h = np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy())
+            n = pdf["_n"].to_numpy()
+            ys = pdf["_ys"].to_numpy()
+            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+            g += x.T @ (ys - n * p)
+            h += (x * (n * p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+    return run
+
+
 def fit_logistic(
     df: DataFrame,
     label: str,
@@ -60,9 +86,9 @@ def fit_logistic(
 
     Rows with equal features are first collapsed into one weighted row
     (count and label sum), which leaves the likelihood unchanged. Each
-    iteration then sums the gradient and the flattened Hessian as two vector
-    aggregates. Stops when every score equation is within grad_tol of zero
-    per row.
+    iteration sums the gradient and the Hessian: every partition computes
+    its partial sums with NumPy, and Spark adds the per-partition vectors.
+    Stops when every score equation is within grad_tol of zero per row.
     """
     numeric = numeric or []
     cols = design_columns(df, categorical, numeric)
@@ -70,22 +96,18 @@ def fit_logistic(
     d = len(cols) + 1
     rows = df.select(x.alias("_x"), F.col(label).cast("double").alias("_y"))
     grouped = cut(rows.groupBy("_x").agg(F.count(F.lit(1)).cast("double").alias("_n"), F.sum("_y").alias("_ys")))
-    total = grouped.agg(F.sum("_n")).first()[0] or 0.0
+    stats = grouped.agg(F.sum("_n"), F.sum("_ys")).first()
+    total, positives = (stats[0] or 0.0), (stats[1] or 0.0)
     beta = np.zeros(d)
+    if 0.0 < positives < total:
+        beta[0] = float(np.log(positives / (total - positives)))
+    schema = "g array<double>, h array<double>"
     for _ in range(max_iter):
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(F.col("_x"), beta)))
-        step_rows = grouped.select("_x", "_n", "_ys", p.alias("_p")).select(
-            array_to_vector(F.transform("_x", lambda v: v * (F.col("_ys") - F.col("_n") * F.col("_p")))).alias("_g"),
-            array_to_vector(
-                F.flatten(
-                    F.transform(
-                        "_x",
-                        lambda a: F.transform("_x", lambda b: a * b * F.col("_n") * F.col("_p") * (F.lit(1.0) - F.col("_p"))),
-                    )
-                )
-            ).alias("_h"),
-        )
-        sums = step_rows.select(Summarizer.sum(F.col("_g")).alias("g"), Summarizer.sum(F.col("_h")).alias("h")).first()
+        parts = grouped.mapInPandas(_partial_sums(beta.copy()), schema)
+        sums = parts.select(
+            Summarizer.sum(array_to_vector(F.col("g"))).alias("g"),
+            Summarizer.sum(array_to_vector(F.col("h"))).alias("h"),
+        ).first()
         if sums["g"] is None:
             break
         g = np.asarray(sums["g"].toArray())

@@ -151,7 +151,7 @@ def build_snapshot(
         F.col("channel").alias("acquisition_channel"),
         "device",
         "city",
-        city_tier_of(F.col("city"), tier1).alias("city_tier"),
+        city_tier_of(F.col("city"), tier1, cleaned=True).alias("city_tier"),
         "age_group",
         F.coalesce(F.col("kyc_status"), F.lit("Not Started")).alias("kyc_status"),
         F.when(invested, F.lit("Yes")).otherwise(F.lit("No")).alias("first_investment"),

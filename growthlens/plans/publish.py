@@ -46,7 +46,7 @@ def load_users_export(
 
     Writes out/users_clean and out/users_quarantine, replacing earlier output.
     """
-    base = storage.output_root(spark, out)
+    base = storage.output_root(spark, out, root)
     src = source or tables.table_path(root, "app_users")
     clean, bad = snapshot.clean_users_export(read_users_export(spark, src, fmt))
     storage.write_table(bad, f"{base}/users_quarantine")
@@ -63,7 +63,7 @@ def build_user_snapshot(
     spark: SparkSession, root: str, out: str | None = None, as_of: _dt.date = AS_OF
 ) -> DataFrame:
     """Assemble the snapshot from the raw logs and write it for its as-of date."""
-    base = storage.output_root(spark, out)
+    base = storage.output_root(spark, out, root)
     snap = snapshot.build_snapshot(
         tables.user_profiles(spark, root),
         tables.app_sessions(spark, root),
@@ -115,7 +115,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
 def export_snapshot_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the clean snapshot to out/users_csv and return the folder read back as text."""
-    base = storage.output_root(spark, out)
+    base = storage.output_root(spark, out, root)
     path = f"{base}/users_csv"
     export_csv(clean_snapshot(spark, root), path)
     return read_csv_as_text(spark, path)
@@ -123,7 +123,7 @@ def export_snapshot_csv(spark: SparkSession, root: str, out: str | None = None)
 
 def kpi_scorecard(spark: SparkSession, root: str, out: str | None = None, ref_date: _dt.date = REF_DATE) -> DataFrame:
     """Write the long-form headline KPI table, replacing the previous one."""
-    base = storage.output_root(spark, out)
+    base = storage.output_root(spark, out, root)
     card = reports.kpi_scorecard(tables.app_users(spark, root), tables.channel_budgets(spark, root), ref_date)
     storage.write_table(card.coalesce(1), f"{base}/kpi_scorecard")
     return spark.read.parquet(f"{base}/kpi_scorecard")
@@ -138,7 +138,7 @@ def merge_current_profiles(spark: SparkSession, updates: DataFrame, path: str) -
 
 def current_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge all profile records into out/current_profiles (re-applying them changes nothing)."""
-    path = f"{storage.output_root(spark, out)}/current_profiles"
+    path = f"{storage.output_root(spark, out, root)}/current_profiles"
     return merge_current_profiles(spark, tables.user_profiles(spark, root), path)
 
 
@@ -150,13 +150,13 @@ def merge_profile_history(spark: SparkSession, updates: DataFrame, path: str) ->
 
 def profile_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge all profile records into the history table at out/profile_history."""
-    path = f"{storage.output_root(spark, out)}/profile_history"
+    path = f"{storage.output_root(spark, out, root)}/profile_history"
     return merge_profile_history(spark, tables.user_profiles(spark, root), path)
 
 
 def kyc_status_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the identity-check events of root into out/kyc_status_current in one batch."""
-    path = f"{storage.output_root(spark, out)}/kyc_status_current"
+    path = f"{storage.output_root(spark, out, root)}/kyc_status_current"
     batch = identity.kyc_status_current(tables.kyc_checks(spark, root))
     existing = storage.read_if_exists(spark, path)
     merged = batch if existing is None else identity.merge_kyc_status(existing, batch)
@@ -191,7 +191,7 @@ def refresh_dashboard_tables(
     so the source is scanned once however many pages there are. Returns one
     row per written dataset with its path and row count.
     """
-    base = f"{storage.output_root(spark, out)}/dashboard"
+    base = f"{storage.output_root(spark, out, root)}/dashboard"
     chosen = STANDARD_FILTERS if filters is None else filters
     filtered_path = f"{base}/filtered_users"
     storage.write_table(reports.filter_users(tables.app_users(spark, root), **chosen), filtered_path)

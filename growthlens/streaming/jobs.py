@@ -61,7 +61,7 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
     earliest delivery is quarantined stays out of the clean table even when
     later copies look fine, because both tables are checked before inserting.
     """
-    base = f"{storage.output_root(spark, out)}/ingest_sessions"
+    base = f"{storage.output_root(spark, out, root)}/ingest_sessions"
     clean_path, bad_path = f"{base}/sessions", f"{base}/sessions_quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +81,7 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
 
 def kyc_status_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep out/kyc_status_current up to date from the identity-check event stream."""
-    base = f"{storage.output_root(spark, out)}/kyc_status_stream"
+    base = f"{storage.output_root(spark, out, root)}/kyc_status_stream"
     path = f"{base}/kyc_status_current"
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def streaming_daily_active_users(
     and upserted into out/daily_active_users.
     """
     end = AS_OF if end is None else end
-    base = f"{storage.output_root(spark, out)}/streaming_dau"
+    base = f"{storage.output_root(spark, out, root)}/streaming_dau"
     seen_path, days_path = f"{base}/first_deliveries", f"{base}/daily_active_users"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -140,7 +140,7 @@ def streaming_daily_active_users(
 
 def streaming_investment_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-user savings and fee totals from the money-movement stream, each transaction counted once."""
-    base = f"{storage.output_root(spark, out)}/investment_totals"
+    base = f"{storage.output_root(spark, out, root)}/investment_totals"
     txn_path, totals_path = f"{base}/successful_transactions", f"{base}/user_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
