@@ -663,3 +663,64 @@ ACTIVITY_SQL["current_profiles"] = CURRENT_PROFILES_SQL
 ACTIVITY_SQL["profile_history"] = PROFILE_HISTORY_SQL
 ACTIVITY_SQL["load_users_export"] = LOAD_USERS_EXPORT_SQL
 ACTIVITY_SQL["export_snapshot_csv"] = EXPORT_SNAPSHOT_CSV_SQL
+
+CHANNEL_PAYBACK_SQL = f"""
+WITH {_PROFILES}, {_SUCCESS},
+months AS (SELECT CAST(unnest(generate_series(DATE '2025-07-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS m),
+nu AS (
+  SELECT CAST(c.cm AS DATE) AS m, chan.channel, count(*) AS n
+  FROM cohort c LEFT JOIN chan ON chan.user_key = c.user_key GROUP BY 1, 2),
+cac AS (
+  SELECT months.m, b.acquisition_channel AS ch, nu.n, {_ratio0("b.monthly_spend", "nu.n")} AS cac_inr
+  FROM months CROSS JOIN channel_budgets b
+  JOIN nu ON nu.m = months.m AND nu.channel = b.acquisition_channel WHERE nu.n > 0),
+grid AS (
+  SELECT *, CAST(unnest(generate_series(0, (2026 - year(m)) * 12 + 6 - month(m))) AS INTEGER) AS k FROM cac),
+fees AS (
+  SELECT CAST(c.cm AS DATE) AS m, chan.channel AS ch,
+         GREATEST((year(s.txn_ts AT TIME ZONE 'UTC') - year(c.cm)) * 12 + month(s.txn_ts AT TIME ZONE 'UTC') - month(c.cm), 0) AS k,
+         CAST(round(s.fee_inr * 100) AS HUGEINT) AS cents
+  FROM succ s JOIN cohort c ON c.user_key = s.user_key LEFT JOIN chan ON chan.user_key = s.user_key
+  WHERE s.fee_inr IS NOT NULL),
+curve AS (
+  SELECT g.m, g.ch, g.n, g.cac_inr, g.k,
+         CAST(coalesce((SELECT sum(f.cents) FROM fees f WHERE f.m = g.m AND f.ch = g.ch AND f.k <= g.k), 0) AS DOUBLE)
+           / 100 / g.n AS per_user
+  FROM grid g)
+SELECT strftime(m, '%Y-%m') AS signup_month, ch AS acquisition_channel, CAST(n AS BIGINT) AS new_users, cac_inr,
+       max(per_user) AS revenue_per_user_to_date,
+       CAST(min(k) FILTER (WHERE per_user >= cac_inr) AS INTEGER) AS payback_months
+FROM curve GROUP BY m, ch, n, cac_inr ORDER BY 1, 2
+"""
+
+KYC_RECOVERY_BY_DOCUMENT_SQL = f"""
+WITH ev AS (
+  SELECT user_key, doc_type, event_ts, {_status("status", ("In Progress", "Verified", "Rejected"))} AS st FROM kyc_checks),
+pu AS (
+  SELECT doc_type, user_key, min(event_ts) FILTER (WHERE st = 'Rejected') AS rj,
+         max(event_ts) FILTER (WHERE st = 'Verified') AS vf
+  FROM ev WHERE st IS NOT NULL GROUP BY 1, 2)
+SELECT doc_type, CAST(count(*) AS BIGINT) AS users, CAST(count(rj) AS BIGINT) AS rejected_users,
+       CAST(count(*) FILTER (WHERE rj IS NOT NULL AND vf > rj) AS BIGINT) AS recovered_users,
+       {_pct("count(*) FILTER (WHERE rj IS NOT NULL AND vf > rj)", "count(rj)")} AS recovery_rate_pct
+FROM pu GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+ENGAGEMENT_BY_VERSION_SQL = f"""
+WITH f AS (
+  SELECT session_id, min(ingested_at) AS ingested_at, arg_min(started_at, ingested_at) AS started_at,
+         arg_min_null(app_version, ingested_at) AS app_version, arg_min_null(device, ingested_at) AS device,
+         arg_min_null(duration_s, ingested_at) AS duration_s, arg_min_null(screens, ingested_at) AS screens
+  FROM app_sessions GROUP BY session_id),
+v AS (
+  SELECT *, {_status("device", ("Android", "iOS"))} AS dev FROM f
+  WHERE started_at <= ingested_at AND started_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    AND {_utc("started_at")} <= DATE '2026-06-30')
+SELECT app_version, dev AS device, CAST(count(*) AS BIGINT) AS sessions, avg(duration_s) AS avg_duration_s,
+       avg(screens) AS avg_screens, {_pct("count(*) FILTER (WHERE screens = 1)", "count(screens)")} AS bounce_rate_pct
+FROM v GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+ACTIVITY_SQL["channel_payback"] = CHANNEL_PAYBACK_SQL
+ACTIVITY_SQL["kyc_recovery_by_document"] = KYC_RECOVERY_BY_DOCUMENT_SQL
+ACTIVITY_SQL["engagement_by_version"] = ENGAGEMENT_BY_VERSION_SQL

@@ -185,3 +185,64 @@ def monthly_cac_by_channel(
         n.alias("new_users"),
         ratio_round(F.col("monthly_spend"), n, 0).alias("cac_inr"),
     ).orderBy("signup_month", "acquisition_channel")
+
+
+def channel_payback(
+    spark: SparkSession,
+    users: DataFrame,
+    investments: DataFrame,
+    budgets: DataFrame,
+    start: _dt.date = PERIOD_START,
+    end: _dt.date = AS_OF,
+) -> DataFrame:
+    """Months until each channel's monthly signup cohort pays back its acquisition cost.
+
+    users has user_key, signup_date and channel. Per signup month and budget
+    channel: new users, the month's cost per new user (budget / new users),
+    the cohort's observed fee revenue per user up to end, and payback_months,
+    the first month offset at which cumulative revenue per user reaches the
+    cost (null if it has not yet).
+    """
+    cac = monthly_cac_by_channel(spark, users, budgets, start, end).withColumn(
+        "_cohort_start", F.to_date(F.concat(F.col("signup_month"), F.lit("-01")))
+    )
+    fees = (
+        successful(investments)
+        .filter(F.col("fee_inr").isNotNull())
+        .withColumn("_month", F.trunc(utc_date(F.col("txn_ts")), "month"))
+        .groupBy("user_key", "_month")
+        .agg(F.sum(cents(F.col("fee_inr"))).alias("_fee"))
+    )
+    cohort = users.select("user_key", "channel", F.trunc("signup_date", "month").alias("_cohort_start"))
+    per_offset = (
+        fees.join(cohort, "user_key")
+        .withColumn("month_offset", F.greatest(months_between_starts(F.col("_month"), F.col("_cohort_start")), F.lit(0)))
+        .groupBy("_cohort_start", "channel", "month_offset")
+        .agg(F.sum("_fee").alias("_fee"))
+    )
+    last = months_between_starts(F.lit(end), F.col("_cohort_start"))
+    grid = cac.filter(F.col("new_users") > 0).select(
+        "_cohort_start", "signup_month", "acquisition_channel", "new_users", "cac_inr",
+        F.explode(F.sequence(F.lit(0), last)).alias("month_offset"),
+    )
+    joined = grid.join(
+        per_offset,
+        (grid["_cohort_start"] == per_offset["_cohort_start"])
+        & (grid["acquisition_channel"] == per_offset["channel"])
+        & (grid["month_offset"] == per_offset["month_offset"]),
+        "left",
+    ).select(grid["*"], per_offset["_fee"])
+    running = Window.partitionBy("signup_month", "acquisition_channel").orderBy("month_offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    curve = joined.withColumn("_cum", F.sum(F.coalesce(F.col("_fee"), F.lit(0))).over(running)).withColumn(
+        "_per_user", cents_to_amount(F.col("_cum")) / F.col("new_users")
+    )
+    return (
+        curve.groupBy("signup_month", "acquisition_channel", "new_users", "cac_inr")
+        .agg(
+            F.max("_per_user").alias("revenue_per_user_to_date"),
+            F.min(F.when(F.col("_per_user") >= F.col("cac_inr"), F.col("month_offset"))).cast("int").alias("payback_months"),
+        )
+        .orderBy("signup_month", "acquisition_channel")
+    )

@@ -474,3 +474,25 @@ def ingestion_lag_quantiles(sessions: DataFrame, start: _dt.date = PERIOD_START,
         )
         .orderBy("ingest_date")
     )
+
+
+def engagement_by_version(sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF) -> DataFrame:
+    """Per app version and cleaned device: sessions, mean duration and screens, and the bounce rate.
+
+    A bounce is a session with a single screen; sessions without a screen
+    count stay in the session count but not in the screen statistics.
+    """
+    from growthlens.constants import DEVICES
+    from growthlens.functions.labels import canonical_label
+
+    v = valid_sessions(sessions, start, end, ("app_version", "device", "duration_s", "screens"))
+    return (
+        v.groupBy("app_version", canonical_label(F.col("device"), DEVICES).alias("device"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.avg("duration_s").alias("avg_duration_s"),
+            F.avg("screens").alias("avg_screens"),
+            pct(F.count_if(F.col("screens") == 1), F.count("screens")).alias("bounce_rate_pct"),
+        )
+        .orderBy("app_version", "device")
+    )

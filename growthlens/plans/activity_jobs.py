@@ -150,3 +150,16 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.reconcile_snapshot(
         tables.app_users(spark, root), tables.user_profiles(spark, root), tables.app_sessions(spark, root)
     )
+
+
+def channel_payback(spark: SparkSession, root: str) -> DataFrame:
+    users = _cohort_users_with_channel(spark, root).select("user_key", "signup_date", "channel")
+    return money.channel_payback(spark, users, tables.investments(spark, root), tables.channel_budgets(spark, root))
+
+
+def kyc_recovery_by_document(spark: SparkSession, root: str) -> DataFrame:
+    return identity.kyc_recovery_by_document(tables.kyc_checks(spark, root))
+
+
+def engagement_by_version(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.engagement_by_version(tables.app_sessions(spark, root))
