@@ -102,6 +102,8 @@ def export_csv(snap: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -109,7 +111,14 @@ def export_csv(snap: DataFrame, path: str) -> None:
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export folder read back as 16 text columns, header lines removed."""
     schema = T.StructType([T.StructField(h, T.StringType()) for h in CSV_HEADER])
-    raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return raw.toDF(*SNAPSHOT_COLUMNS)
 
 
