@@ -48,7 +48,7 @@ def clamp(x: Column, lo: float, hi: float) -> Column:
 def user_key_of(user_id: Column, prefix: str = USER_ID_PREFIX, offset: int = USER_ID_OFFSET) -> Column:
     """The integer user key encoded in an export user_id (prefix + digits); else null."""
     digits = F.regexp_extract(user_id, rf"^{prefix}(\d+)$", 1)
-    return F.when(digits != "", digits.cast("long") - offset)
+    return F.when(digits != "", digits.try_cast("long") - offset)
 
 
 def user_id_of(user_key: Column, prefix: str = USER_ID_PREFIX, offset: int = USER_ID_OFFSET) -> Column:

@@ -6,7 +6,8 @@ status per user, one total per user), then merged into the result tables by
 key. The merges are idempotent: a batch replayed after a failure, or a
 repeated row in a later batch, finds its keys already present and changes
 nothing, so a restarted query (same checkpoint location) neither loses nor
-doubles rows.
+doubles rows. Merged tables are versioned per micro-batch (see versions.py),
+so even a failure while a table is being rewritten leaves its base intact.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from growthlens.functions.exact import cents, cents_to_amount
 from growthlens.operators import identity, money, sessions
 from growthlens.plans import storage
 from growthlens.streaming.sources import stream_table
+from growthlens.streaming.versions import VersionedTable
 
 THREE_DAYS_MICROS = 3 * 86_400 * 1_000_000
 
@@ -42,16 +44,20 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
     fresh.write.mode("append").parquet(path)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], combine) -> None:
-    """Replace the rows of touched keys by combine(old rows of those keys, batch rows)."""
-    existing = storage.read_if_exists(spark, path)
+def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str], combine) -> None:
+    """Write version batch_id: the previous version with the touched keys replaced by combine(old, new)."""
+    existing = table.read(before=batch_id)
     if existing is None:
-        storage.replace_table(combine(None, batch), path)
+        table.write(combine(None, batch), batch_id)
         return
     touched = batch.select(*keys).distinct()
     kept = existing.join(touched, keys, "left_anti")
     old = existing.join(touched, keys, "left_semi")
-    storage.replace_table(kept.unionByName(combine(old, batch)), path)
+    table.write(kept.unionByName(combine(old, batch)), batch_id)
+
+
+def identity_schema() -> str:
+    return "user_key bigint, kyc_status string, status_ts timestamp, check_id bigint, first_verified_ts timestamp"
 
 
 def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, start: _dt.date = PERIOD_START) -> DataFrame:
@@ -82,16 +88,19 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
 def kyc_status_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep out/kyc_status_current up to date from the identity-check event stream."""
     base = f"{storage.output_root(spark, out, root)}/kyc_status_stream"
-    path = f"{base}/kyc_status_current"
+    table = VersionedTable(spark, f"{base}/kyc_status_current")
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         return new if old is None else identity.merge_kyc_status(old, new)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, identity.kyc_status_current(batch), path, ["user_key"], combine)
+        upsert(table, identity.kyc_status_current(batch), batch_id, ["user_key"], combine)
 
     _run(stream_table(spark, root, "kyc_checks"), handle, f"{base}/_checkpoint")
-    return spark.read.parquet(path)
+    result = table.read()
+    if result is None:
+        return spark.createDataFrame([], identity_schema())
+    return result
 
 
 def streaming_daily_active_users(
@@ -105,7 +114,8 @@ def streaming_daily_active_users(
     """
     end = AS_OF if end is None else end
     base = f"{storage.output_root(spark, out, root)}/streaming_dau"
-    seen_path, days_path = f"{base}/first_deliveries", f"{base}/daily_active_users"
+    seen_path = f"{base}/first_deliveries"
+    days = VersionedTable(spark, f"{base}/daily_active_users")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = sessions.earliest_deliveries(batch)
@@ -129,10 +139,10 @@ def streaming_daily_active_users(
             .groupBy("activity_date")
             .agg(F.count_distinct("user_key").alias("dau"), F.count(F.lit(1)).alias("sessions"))
         )
-        upsert(spark, recount, days_path, ["activity_date"], lambda old, new: new)
+        upsert(days, recount, batch_id, ["activity_date"], lambda old, new: new)
 
     _run(stream_table(spark, root, "app_sessions"), handle, f"{base}/_checkpoint")
-    result = storage.read_if_exists(spark, days_path)
+    result = days.read()
     if result is None:
         return spark.createDataFrame([], "activity_date date, dau bigint, sessions bigint")
     return result.select("activity_date", "dau", "sessions").orderBy("activity_date")
@@ -141,23 +151,28 @@ def streaming_daily_active_users(
 def streaming_investment_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-user savings and fee totals from the money-movement stream, each transaction counted once."""
     base = f"{storage.output_root(spark, out, root)}/investment_totals"
-    txn_path, totals_path = f"{base}/successful_transactions", f"{base}/user_totals"
+    txn_path = f"{base}/successful_transactions"
+    totals = VersionedTable(spark, f"{base}/user_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = cut(money.successful(batch).select("txn_id", "user_key", "txn_ts", "amount_inr", "fee_inr"))
         insert_new_keys(spark, ok, txn_path, ["txn_id"])
         touched = ok.select("user_key").distinct()
         stored = spark.read.parquet(txn_path).join(touched, "user_key", "left_semi")
-        totals = stored.groupBy("user_key").agg(
+        fresh = stored.groupBy("user_key").agg(
             F.count(F.lit(1)).alias("successful_txns"),
             F.sum(cents(F.col("amount_inr"))).alias("_saved_cents"),
             F.sum(cents(F.col("fee_inr"))).alias("_fee_cents"),
             F.max("txn_ts").alias("last_txn_ts"),
         )
-        upsert(spark, totals, totals_path, ["user_key"], lambda old, new: new)
+        upsert(totals, fresh, batch_id, ["user_key"], lambda old, new: new)
 
     _run(stream_table(spark, root, "investments"), handle, f"{base}/_checkpoint")
-    t = spark.read.parquet(totals_path)
+    t = totals.read()
+    if t is None:
+        return spark.createDataFrame(
+            [], "user_key bigint, successful_txns bigint, net_saved_inr double, fee_inr double, last_txn_ts timestamp"
+        )
     return t.select(
         "user_key",
         F.col("successful_txns").cast("long").alias("successful_txns"),
