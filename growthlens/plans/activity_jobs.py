@@ -7,7 +7,6 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthlens.operators import identity, money, profiles, referrals, sessions
 from growthlens.sources import tables
