@@ -48,3 +48,20 @@ def test_duration_quantile_ranks(spark):
         assert r["sessions"] == len(vals)
         for col, q in (("p50_s", 0.5), ("p90_s", 0.9), ("p99_s", 0.99)):
             assert rank_ok(vals, r[col], q), (r["app_version"], col)
+
+
+def test_ingestion_lag_quantile_ranks(spark):
+    root = f"{data_root()}/sf0.01"
+    raw = tables.app_sessions(spark, root)
+    ok = raw.filter(~sessions.impossible_clock())
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("started_at")).cast("double") / 1e6
+    groups = {}
+    for r in ok.select(F.to_date(F.from_utc_timestamp("ingested_at", "UTC")).alias("d"), lag.alias("lag")).collect():
+        groups.setdefault(r["d"], []).append(r["lag"])
+    rows = activity_jobs.ingestion_lag_quantiles(spark, root).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        vals = groups[r["ingest_date"]]
+        assert r["deliveries"] == len(vals)
+        for col, q in (("p50_lag_s", 0.5), ("p95_lag_s", 0.95), ("p99_lag_s", 0.99)):
+            assert rank_ok(vals, r[col], q), (r["ingest_date"], col)

@@ -107,3 +107,17 @@ def test_profile_merges_are_order_free(spark, scratch):
     publish.merge_profile_history(spark, early, hist_path)
     hist = sorted(map(tuple, publish.merge_profile_history(spark, late, hist_path).collect()))
     assert hist == sorted(map(tuple, publish.profile_history(spark, root, f"{scratch}/whole").collect()))
+
+
+def test_dashboard_refresh_writes_every_page(spark, scratch):
+    from growthlens.operators import reports
+    from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
+
+    root = f"{data_root()}/sf0.01"
+    listing = {r["dataset"]: r for r in publish.refresh_dashboard_tables(spark, root, scratch).collect()}
+    assert set(listing) == set(publish.DASHBOARD_DATASETS)
+    filtered = reports.filter_users(tables.app_users(spark, root), **STANDARD_FILTERS)
+    cards = spark.read.parquet(listing["overview/cards"]["path"]).collect()
+    assert [tuple(r) for r in cards] == [tuple(r) for r in reports.overview_cards(filtered).collect()]
+    funnel = spark.read.parquet(listing["acquisition/channel_breakdown"]["path"])
+    assert sorted(map(tuple, funnel.collect())) == sorted(map(tuple, reports.channel_breakdown(filtered).collect()))
