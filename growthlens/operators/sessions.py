@@ -65,16 +65,22 @@ def valid_sessions(
     start: _dt.date = PERIOD_START,
     end: _dt.date | None = None,
     columns: tuple[str, ...] = SESSION_COLUMNS,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Sessions kept once with their earliest delivery, impossible clocks removed.
 
     With end given, only sessions whose UTC start date is at most end are
     kept; both bounds are applied before the de-duplication shuffle and reach
-    the Parquet scan, as copies of a session share started_at.
+    the Parquet scan, as copies of a session share started_at. With
+    deduplicated=True the input is already such a table (for example one
+    written by refresh_activity_tables) and only the date bounds apply.
     """
     s = sessions.filter(F.col("started_at") >= F.lit(utc_midnight(start)))
     if end is not None:
         s = s.filter(F.col("started_at") < F.lit(utc_midnight(end + _dt.timedelta(days=1))))
+    if deduplicated:
+        keep = [c for c in SESSION_COLUMNS if c in set(columns) | {"session_id", "started_at", "ingested_at"}]
+        return s.select(*keep)
     first = earliest_deliveries(s, columns)
     return first.filter(F.col("started_at") <= F.col("ingested_at"))
 
@@ -101,11 +107,12 @@ def month_calendar(spark: SparkSession, start: _dt.date, end: _dt.date, name: st
 
 
 def daily_active_users(
-    spark: SparkSession, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF
+    spark: SparkSession, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """True DAU and sessions per UTC day of started_at, zeros on days without sessions."""
     per_day = (
-        with_day(valid_sessions(sessions, start, end, ("user_key",)))
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .groupBy("activity_date")
         .agg(F.count_distinct("user_key").alias("dau"), F.count(F.lit(1)).alias("sessions"))
     )
@@ -127,10 +134,11 @@ def approx_daily_active_users(
     start: _dt.date = PERIOD_START,
     end: _dt.date = AS_OF,
     rsd: float = 0.01,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """DAU estimated with HyperLogLog++ sketches (mergeable, order-independent); exact sessions."""
     per_day = (
-        with_day(valid_sessions(sessions, start, end, ("user_key",)))
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .groupBy("activity_date")
         .agg(F.approx_count_distinct("user_key", rsd).alias("approx_dau"), F.count(F.lit(1)).alias("sessions"))
     )
@@ -152,6 +160,7 @@ def rolling_active_users(
     start: _dt.date = PERIOD_START,
     end: _dt.date = AS_OF,
     windows: tuple[int, int, int] = (1, 7, 30),
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Daily DAU, WAU and MAU as distinct users over trailing windows, plus stickiness.
 
@@ -161,7 +170,7 @@ def rolling_active_users(
     rows. Intervals become +1/-1 events summed per day, and a running sum
     over the few hundred calendar days gives the distinct counts.
     """
-    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",)))
+    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
     prev = F.lag("activity_date").over(Window.partitionBy("user_key").orderBy("activity_date"))
     pairs = pairs.withColumn("_prev", prev)
     events = []
@@ -213,12 +222,13 @@ def cohort_grid(users: DataFrame, end: _dt.date = AS_OF) -> DataFrame:
 
 
 def cohort_retention_matrix(
-    spark: SparkSession, profiles: DataFrame, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF
+    spark: SparkSession, profiles: DataFrame, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Share of each signup-month cohort active in each later calendar month, zeros included."""
     users = cohort_users(profiles).select("user_key", "cohort_start")
     months = (
-        with_day(valid_sessions(sessions, start, end, ("user_key",)))
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .select("user_key", F.trunc("activity_date", "month").alias("month"))
         .distinct()
     )
@@ -247,12 +257,13 @@ def day_n_retention(
     days: tuple[int, ...] = (1, 7, 30),
     start: _dt.date = PERIOD_START,
     end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Day-N retention per weekly signup cohort (Monday weeks), for N in days."""
     users = cohort_users(profiles).select("user_key", "signup_date").withColumn(
         "cohort_week", week_monday(F.col("signup_date"))
     )
-    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",)))
+    pairs = active_days(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
     hits = (
         pairs.join(users.select("user_key", "signup_date"), "user_key")
         .withColumn("_n", F.datediff("activity_date", "signup_date"))
@@ -275,11 +286,12 @@ def day_n_retention(
 
 
 def growth_accounting(
-    spark: SparkSession, profiles: DataFrame, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF
+    spark: SparkSession, profiles: DataFrame, sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Monthly active users split into new, retained and resurrected, with churned and quick ratio."""
     months = (
-        with_day(valid_sessions(sessions, start, end, ("user_key",)))
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .select("user_key", F.trunc("activity_date", "month").alias("month"))
         .distinct()
     )
@@ -327,6 +339,7 @@ def per_user_activity(
     start: _dt.date = PERIOD_START,
     end: _dt.date = AS_OF,
     window_days: int = 30,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Each profiled user's valid session count up to end and whether they were active recently.
 
@@ -335,7 +348,7 @@ def per_user_activity(
     """
     recent_from = end - _dt.timedelta(days=window_days - 1)
     counts = (
-        with_day(valid_sessions(sessions, start, end, ("user_key",)))
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .groupBy("user_key")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -353,10 +366,14 @@ def per_user_activity(
 
 
 def retention_by_activity_band(
-    profiles: DataFrame, sessions: DataFrame, edges: tuple[int, int] = SESSION_BAND_EDGES, end: _dt.date = AS_OF
+    profiles: DataFrame,
+    sessions: DataFrame,
+    edges: tuple[int, int] = SESSION_BAND_EDGES,
+    end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """30-day retention by lifetime session band, from true session counts."""
-    act = per_user_activity(profiles, sessions, end=end)
+    act = per_user_activity(profiles, sessions, end=end, deduplicated=deduplicated)
     return (
         act.groupBy(session_band(F.col("sessions"), edges).alias("session_band"))
         .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("active")).alias("_active"))
@@ -366,10 +383,14 @@ def retention_by_activity_band(
 
 
 def activity_churn_by_channel(
-    profiles_current: DataFrame, profiles: DataFrame, sessions: DataFrame, end: _dt.date = AS_OF
+    profiles_current: DataFrame,
+    profiles: DataFrame,
+    sessions: DataFrame,
+    end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Churn per cleaned acquisition channel, churn meaning no valid session in the last 30 days."""
-    act = per_user_activity(profiles, sessions, end=end)
+    act = per_user_activity(profiles, sessions, end=end, deduplicated=deduplicated)
     joined = act.join(profiles_current.select("user_key", "channel"), "user_key", "left")
     return (
         joined.groupBy(F.col("channel").alias("acquisition_channel"))
@@ -380,19 +401,26 @@ def activity_churn_by_channel(
 
 
 def top_users_by_sessions(
-    sessions: DataFrame, k: int = 100, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF
+    sessions: DataFrame,
+    k: int = 100,
+    start: _dt.date = PERIOD_START,
+    end: _dt.date = AS_OF,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The k users with most valid sessions; the ranking is a bounded top-k, not a global sort."""
-    counts = valid_sessions(sessions, start, end, ("user_key",)).groupBy("user_key").agg(F.count(F.lit(1)).alias("sessions"))
+    valid = valid_sessions(sessions, start, end, ("user_key",), deduplicated)
+    counts = valid.groupBy("user_key").agg(F.count(F.lit(1)).alias("sessions"))
     top = counts.orderBy(F.desc("sessions"), F.asc("user_key")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("sessions"), F.asc("user_key")))
     return top.select(rank.cast("int").alias("rank"), "user_key", "sessions").orderBy("rank")
 
 
-def app_version_adoption(sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF) -> DataFrame:
+def app_version_adoption(
+    sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF, deduplicated: bool = False
+) -> DataFrame:
     """Weekly share of valid sessions per app version."""
     g = (
-        with_day(valid_sessions(sessions, start, end, ("app_version",)))
+        with_day(valid_sessions(sessions, start, end, ("app_version",), deduplicated))
         .groupBy(week_monday(F.col("activity_date")).alias("week_start"), "app_version")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
@@ -442,10 +470,11 @@ def sessions_quality_report(sessions: DataFrame, profiles: DataFrame, start: _dt
 
 
 def approx_session_duration_quantiles(
-    sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF, accuracy: int = 10000
+    sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF, accuracy: int = 10000,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Approximate p50, p90 and p99 session duration per app version from mergeable sketches."""
-    v = valid_sessions(sessions, start, end, ("app_version", "duration_s")).filter(F.col("duration_s").isNotNull())
+    v = valid_sessions(sessions, start, end, ("app_version", "duration_s"), deduplicated).filter(F.col("duration_s").isNotNull())
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
     return (
         v.groupBy("app_version")
@@ -476,7 +505,9 @@ def ingestion_lag_quantiles(sessions: DataFrame, start: _dt.date = PERIOD_START,
     )
 
 
-def engagement_by_version(sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF) -> DataFrame:
+def engagement_by_version(
+    sessions: DataFrame, start: _dt.date = PERIOD_START, end: _dt.date = AS_OF, deduplicated: bool = False
+) -> DataFrame:
     """Per app version and cleaned device: sessions, mean duration and screens, and the bounce rate.
 
     A bounce is a session with a single screen; sessions without a screen
@@ -485,7 +516,7 @@ def engagement_by_version(sessions: DataFrame, start: _dt.date = PERIOD_START, e
     from growthlens.constants import DEVICES
     from growthlens.functions.labels import canonical_label
 
-    v = valid_sessions(sessions, start, end, ("app_version", "device", "duration_s", "screens"))
+    v = valid_sessions(sessions, start, end, ("app_version", "device", "duration_s", "screens"), deduplicated)
     return (
         v.groupBy("app_version", canonical_label(F.col("device"), DEVICES).alias("device"))
         .agg(

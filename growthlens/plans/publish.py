@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthlens.constants import AS_OF, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
-from growthlens.operators import identity, kpis, profile, profiles, reports, snapshot
+from growthlens.functions.dates import utc_date
+from growthlens.operators import identity, kpis, profile, profiles, reports, sessions, snapshot
 from growthlens.plans import storage
 from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
 from growthlens.sources import tables
@@ -221,3 +222,51 @@ def refresh_dashboard_tables(
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.orderBy("dataset")
+
+
+def _activity_datasets(spark: SparkSession, clean: DataFrame, user_profiles: DataFrame) -> dict[str, DataFrame]:
+    current = profiles.cleaned_current_profiles(user_profiles)
+    return {
+        "daily_active_users": sessions.daily_active_users(spark, clean, deduplicated=True),
+        "rolling_active_users": sessions.rolling_active_users(spark, clean, deduplicated=True),
+        "cohort_retention_matrix": sessions.cohort_retention_matrix(spark, user_profiles, clean, deduplicated=True),
+        "growth_accounting": sessions.growth_accounting(spark, user_profiles, clean, deduplicated=True),
+        "retention_by_activity_band": sessions.retention_by_activity_band(user_profiles, clean, deduplicated=True),
+        "activity_churn_by_channel": sessions.activity_churn_by_channel(
+            current, user_profiles, clean, deduplicated=True
+        ),
+        "app_version_adoption": sessions.app_version_adoption(clean, deduplicated=True),
+        "engagement_by_version": sessions.engagement_by_version(clean, deduplicated=True),
+        "top_users_by_sessions": sessions.top_users_by_sessions(clean, deduplicated=True),
+    }
+
+
+def refresh_activity_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recompute the session-log dashboard tables from one clean copy of the log.
+
+    The raw log is de-duplicated and validated once and written partitioned
+    by UTC month of started_at; every dataset then reads only the columns and
+    months it needs from that copy instead of de-duplicating the raw log
+    again. Returns one row per written dataset with its path and row count.
+    """
+    base = f"{storage.output_root(spark, out, root)}/activity"
+    clean_path = f"{base}/sessions_valid"
+    valid = sessions.valid_sessions(tables.app_sessions(spark, root), end=AS_OF)
+    month = F.date_format(utc_date(F.col("started_at")), "yyyy-MM")
+    valid.withColumn("activity_month", month).write.mode("overwrite").partitionBy("activity_month").parquet(clean_path)
+    clean = spark.read.parquet(clean_path).drop("activity_month")
+    written = []
+    for name, df in _activity_datasets(spark, clean, tables.user_profiles(spark, root)).items():
+        path = f"{base}/{name}"
+        storage.write_table(df.coalesce(1), path)
+        written.append((name, path))
+    parts = [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(n).alias("dataset"), F.lit(p).alias("path"), "rows"
+        )
+        for n, p in written
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result.orderBy("dataset")

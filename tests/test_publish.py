@@ -121,3 +121,14 @@ def test_dashboard_refresh_writes_every_page(spark, scratch):
     assert [tuple(r) for r in cards] == [tuple(r) for r in reports.overview_cards(filtered).collect()]
     funnel = spark.read.parquet(listing["acquisition/channel_breakdown"]["path"])
     assert sorted(map(tuple, funnel.collect())) == sorted(map(tuple, reports.channel_breakdown(filtered).collect()))
+
+
+def test_activity_refresh_equals_direct_queries(spark, scratch):
+    from growthlens.plans import activity_jobs
+
+    root = f"{data_root()}/odd"
+    listing = {r["dataset"]: r["path"] for r in publish.refresh_activity_tables(spark, root, scratch).collect()}
+    for name, path in listing.items():
+        direct = getattr(activity_jobs, name)(spark, root)
+        written = spark.read.parquet(path)
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str), name
