@@ -77,17 +77,21 @@ def quarantine_reasons(lo: float = INVESTMENT_BOUNDS[0], hi: float = INVESTMENT_
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def clean_users_export(u: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean snapshot, quarantined rows) of a raw export.
+def flag_users_export(u: DataFrame) -> DataFrame:
+    """The export with labels normalised and broken_rules, the snapshot rules each row breaks."""
+    return normalise_labels(u).withColumn("broken_rules", quarantine_reasons()).drop("_unknown")
+
+
+def split_users_export(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean snapshot, quarantined rows) of a flagged export.
 
     The clean snapshot keeps, per user_id, the row with the latest
     last_active_date (nulls last); ties between different rows resolve
     deterministically by the remaining columns. The reduction is a max over a
     struct, an associative aggregate that combines map-side.
     """
-    norm = normalise_labels(u).withColumn("broken_rules", quarantine_reasons())
-    bad = norm.filter(F.size("broken_rules") > 0).select(*SNAPSHOT_COLUMNS, "broken_rules")
-    good = norm.filter(F.size("broken_rules") == 0)
+    bad = flagged.filter(F.size("broken_rules") > 0).select(*SNAPSHOT_COLUMNS, "broken_rules")
+    good = flagged.filter(F.size("broken_rules") == 0)
     rest = [c for c in SNAPSHOT_COLUMNS if c not in ("user_id", "last_active_date")]
     best = F.max(
         F.struct(
@@ -102,6 +106,11 @@ def clean_users_export(u: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def clean_users_export(u: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean snapshot, quarantined rows) of a raw export: normalise, flag, quarantine, keep the latest."""
+    return split_users_export(flag_users_export(u))
+
+
 def build_snapshot(
     user_profiles: DataFrame,
     app_sessions: DataFrame,

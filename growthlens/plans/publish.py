@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from growthlens.checkpoints import cut
 from growthlens.constants import AS_OF, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
 from growthlens.functions.dates import utc_date
 from growthlens.operators import identity, kpis, profile, profiles, reports, sessions, snapshot
@@ -46,10 +47,13 @@ def load_users_export(
     """Clean an export: normalise labels, quarantine broken rows, keep one row per user.
 
     Writes out/users_clean and out/users_quarantine, replacing earlier output.
+    The normalised rows are checkpointed once, so both tables come from one
+    scan and one pass of the Unicode normalisation.
     """
     base = storage.output_root(spark, out, root)
     src = source or tables.table_path(root, "app_users")
-    clean, bad = snapshot.clean_users_export(read_users_export(spark, src, fmt))
+    flagged = cut(snapshot.flag_users_export(read_users_export(spark, src, fmt)))
+    clean, bad = snapshot.split_users_export(flagged)
     storage.write_table(bad, f"{base}/users_quarantine")
     storage.write_table(clean, f"{base}/users_clean")
     return spark.read.parquet(f"{base}/users_clean")
