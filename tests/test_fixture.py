@@ -116,3 +116,14 @@ def test_audit_counts_each_fault(nine):
     assert audit["investor_not_verified"] == 1
     assert audit["unknown_label"] == 2
     assert audit["date_out_of_range"] == 0
+
+
+def test_default_budgets_match_the_budget_table(spark):
+    from growthlens.sources import tables
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/sf0.01"
+    u = tables.app_users(spark, root)
+    from_table = kpis.cac_by_channel(u, tables.channel_budgets(spark, root)).collect()
+    from_defaults = kpis.cac_by_channel(u, tables.channel_spend(spark)).collect()
+    assert [tuple(r) for r in from_table] == [tuple(r) for r in from_defaults]
