@@ -724,3 +724,21 @@ FROM v GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 ACTIVITY_SQL["channel_payback"] = CHANNEL_PAYBACK_SQL
 ACTIVITY_SQL["kyc_recovery_by_document"] = KYC_RECOVERY_BY_DOCUMENT_SQL
 ACTIVITY_SQL["engagement_by_version"] = ENGAGEMENT_BY_VERSION_SQL
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH {_VALID}, {_PROFILES},
+u AS (SELECT user_key, CAST(date_trunc('week', sd) AS DATE) AS cw FROM cohort),
+sizes AS (SELECT cw, count(*) AS n FROM u GROUP BY cw),
+grid AS (
+  SELECT cw, n, CAST(unnest(generate_series(0, CAST(date_diff('day', cw, CAST(date_trunc('week', DATE '2026-06-30') AS DATE)) / 7 AS BIGINT))) AS INTEGER) AS k
+  FROM sizes WHERE cw <= DATE '2026-06-30'),
+act AS (
+  SELECT u.cw, CAST(date_diff('day', u.cw, CAST(date_trunc('week', v.d) AS DATE)) / 7 AS INTEGER) AS k,
+         count(DISTINCT u.user_key) AS a
+  FROM u JOIN valid v ON v.user_key = u.user_key GROUP BY 1, 2)
+SELECT g.cw AS cohort_week, g.k AS week_offset, CAST(g.n AS BIGINT) AS cohort_size,
+       CAST(coalesce(a.a, 0) AS BIGINT) AS active_users, {_pct("coalesce(a.a, 0)", "g.n")} AS retention_pct
+FROM grid g LEFT JOIN act a ON a.cw = g.cw AND a.k = g.k ORDER BY 1, 2
+"""
+
+ACTIVITY_SQL["weekly_cohort_retention"] = WEEKLY_COHORT_RETENTION_SQL

@@ -527,3 +527,48 @@ def engagement_by_version(
         )
         .orderBy("app_version", "device")
     )
+
+
+def weekly_cohort_retention(
+    profiles: DataFrame,
+    sessions: DataFrame,
+    start: _dt.date = PERIOD_START,
+    end: _dt.date = AS_OF,
+    deduplicated: bool = False,
+) -> DataFrame:
+    """Share of each signup-week cohort active in each later week (Monday weeks), zeros included.
+
+    Like the monthly matrix, activity is first reduced to distinct
+    (user, week) pairs, and the grid of week offsets is generated per cohort.
+    """
+    users = cohort_users(profiles).select("user_key", week_monday(F.col("signup_date")).alias("cohort_week"))
+    weeks = (
+        with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
+        .select("user_key", week_monday(F.col("activity_date")).alias("week"))
+        .distinct()
+    )
+    offset = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    active = (
+        weeks.join(users, "user_key")
+        .withColumn("week_offset", offset)
+        .filter(F.col("week_offset") >= 0)
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    last_week = F.next_day(F.date_sub(F.lit(end), 7), "Mon")
+    last = (F.datediff(last_week, F.col("cohort_week")) / 7).cast("int")
+    grid = (
+        users.groupBy("cohort_week")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+        .filter(last >= 0)
+        .select("cohort_week", "cohort_size", F.explode(F.sequence(F.lit(0), last)).alias("week_offset"))
+    )
+    out = grid.join(active, ["cohort_week", "week_offset"], "left").select(
+        "cohort_week",
+        F.col("week_offset").cast("int").alias("week_offset"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        F.coalesce(F.col("active_users"), F.lit(0)).cast("long").alias("active_users"),
+    )
+    return out.withColumn("retention_pct", pct(F.col("active_users"), F.col("cohort_size"))).orderBy(
+        "cohort_week", "week_offset"
+    )

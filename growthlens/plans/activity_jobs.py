@@ -162,3 +162,7 @@ def kyc_recovery_by_document(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_by_version(spark: SparkSession, root: str) -> DataFrame:
     return sessions.engagement_by_version(tables.app_sessions(spark, root))
+
+
+def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.weekly_cohort_retention(tables.user_profiles(spark, root), tables.app_sessions(spark, root))

@@ -234,6 +234,7 @@ def _activity_datasets(spark: SparkSession, clean: DataFrame, user_profiles: Dat
         "daily_active_users": sessions.daily_active_users(spark, clean, deduplicated=True),
         "rolling_active_users": sessions.rolling_active_users(spark, clean, deduplicated=True),
         "cohort_retention_matrix": sessions.cohort_retention_matrix(spark, user_profiles, clean, deduplicated=True),
+        "weekly_cohort_retention": sessions.weekly_cohort_retention(user_profiles, clean, deduplicated=True),
         "growth_accounting": sessions.growth_accounting(spark, user_profiles, clean, deduplicated=True),
         "retention_by_activity_band": sessions.retention_by_activity_band(user_profiles, clean, deduplicated=True),
         "activity_churn_by_channel": sessions.activity_churn_by_channel(
