@@ -46,3 +46,20 @@ def test_session_scan_is_pruned_and_filtered(spark):
     text = plan(activity_jobs.daily_active_users(spark, f"{data_root()}/sf0.01"))
     assert "ReadSchema: struct<session_id:bigint,user_key:bigint,started_at:timestamp,ingested_at:timestamp>" in text
     assert "GreaterThanOrEqual(started_at" in text
+
+
+def test_snapshot_build_normalises_cities_once(spark, scratch):
+    from growthlens.operators import snapshot
+    from growthlens.sources import tables
+
+    root = f"{data_root()}/sf0.01"
+    snap = snapshot.build_snapshot(
+        tables.user_profiles(spark, root),
+        tables.app_sessions(spark, root),
+        tables.kyc_checks(spark, root),
+        tables.investments(spark, root),
+        tables.referral_invites(spark, root),
+    )
+    text = plan(snap)
+    final_tree = text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final_tree.count("ArrowEvalPython") == 1
