@@ -14,6 +14,7 @@ import base64
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from growthlens.llm.texts import Texts, distinct, shingles
 
@@ -41,7 +42,7 @@ def _count(values: np.ndarray) -> float:
     return float(len(values)) if len(values) < SIZE else (SIZE - 1) * 2.0**32 / max(1, int(values[-1]))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of each whole text. Equal texts have equal ones; that of a text without words is empty."""
     out = []
@@ -54,20 +55,20 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def merged(a: pa.Array, b: pa.Array) -> pa.Array:
     """The fingerprint of two parts' shingles together."""
     return pa.array([_text(_smallest(x, y)[0]) for x, y in zip(_values(a), _values(b), strict=True)], pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def resemblance(a: pa.Array, b: pa.Array) -> pa.Array:
     """Estimated share of all distinct shingles that both texts have; 1 for two texts without words."""
     both = (_smallest(x, y)[1] for x, y in zip(_values(a), _values(b), strict=True))
     return pa.array([float(x.mean()) if len(x) else 1.0 for x in both], pa.float64())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def containment(a: pa.Array, b: pa.Array) -> pa.Array:
     """Estimated share of a's distinct shingles that b has too; 1 if a has none."""
     out = []
@@ -77,7 +78,7 @@ def containment(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def shingle_count(a: pa.Array) -> pa.Array:
     """Estimated number of distinct shingles."""
     return pa.array([_count(x) for x in _values(a)], pa.float64())
