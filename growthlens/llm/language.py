@@ -245,7 +245,7 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     return label_spans(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
-def single_language_documents(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.5) -> DataFrame:
+def single_language_documents(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.35) -> DataFrame:
     """The documents with letters of which at least least_score of the words are in one language, with their own columns."""
     model = fit_languages(docs.where(~held_out()))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "text")
