@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +50,17 @@ class WordTokens:
         self.begins, self.lengths = (np.zeros(_KNOWN_WORDS, np.int64) for _ in range(2))
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        for h, encoding in zip(hashes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            ids, slot = encoding.ids, len(self.slots)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            if slot == len(self.begins):
-                self.begins, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begins, self.lengths))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.slots[h], self.begins[slot], self.lengths[slot] = slot, self.used, len(ids)
-            self.used += len(ids)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        first, ends = len(self.slots), self.used + np.cumsum(lengths)
+        self.slots.update(zip(hashes, range(first, first + len(hashes)), strict=True))
+        while len(ends) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        while len(self.slots) > len(self.begins):
+            self.begins, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begins, self.lengths))
+        self.begins[first : len(self.slots)], self.lengths[first : len(self.slots)] = ends - lengths, lengths
+        self.ids[self.used : self.used + lengths.sum()] = np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())
+        self.used += int(lengths.sum())
 
     def encoded(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end of document behind it, and the bounds of the texts in them."""
