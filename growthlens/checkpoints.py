@@ -4,12 +4,14 @@ Iterative jobs (pointer doubling, Newton steps, streaming merges) checkpoint
 their intermediate tables so a lost executor recomputes one step, not the
 whole history. The directory is the session's spark.checkpoint.dir, which a
 cluster points at shared storage. Only a session in local mode without that
-setting gets a fresh folder of its own.
+setting gets a folder in the warehouse (spark.sql.warehouse.dir) instead. Spark
+removes old checkpoints when spark.cleaner.referenceTracking.cleanCheckpoints
+is true.
 """
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir (shared storage) before running jobs that checkpoint")
-        root = tempfile.mkdtemp(prefix="run-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints-{uuid.uuid4().hex}"
     if not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -42,6 +42,13 @@ def ratio_round(num: Column, den: Column, dp: int = 2, scale: int = 1) -> Column
     return F.when(den > 0, k.cast("double") / float(10**dp))
 
 
+def ratio_round_wide(num: Column, den: Column, dp: int = 2) -> Column:
+    """ratio_round for products of counts, which may exceed a long."""
+    num, den = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    n, d = num * F.lit(2 * 10**dp) + den, den * F.lit(2)
+    return F.when(den > 0, ((n - n % d) / d).cast("double") / float(10**dp))
+
+
 def pct(num: Column, den: Column, dp: int = 2) -> Column:
     """100 * num / den in percent, rounded half away from zero to dp decimals."""
     return ratio_round(num, den, dp, scale=100)

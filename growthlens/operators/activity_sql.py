@@ -699,11 +699,13 @@ WITH ev AS (
 pu AS (
   SELECT doc_type, user_key, min(event_ts) FILTER (WHERE st = 'Rejected') AS rj,
          max(event_ts) FILTER (WHERE st = 'Verified') AS vf
-  FROM ev WHERE st IS NOT NULL GROUP BY 1, 2)
+  FROM ev WHERE st IS NOT NULL GROUP BY 1, 2),
+anyv AS (SELECT user_key, max(event_ts) AS av FROM ev WHERE st = 'Verified' GROUP BY 1)
 SELECT doc_type, CAST(count(*) AS BIGINT) AS users, CAST(count(rj) AS BIGINT) AS rejected_users,
-       CAST(count(*) FILTER (WHERE rj IS NOT NULL AND vf > rj) AS BIGINT) AS recovered_users,
-       {_pct("count(*) FILTER (WHERE rj IS NOT NULL AND vf > rj)", "count(rj)")} AS recovery_rate_pct
-FROM pu GROUP BY 1 ORDER BY 1 NULLS FIRST
+       CAST(count(*) FILTER (WHERE av > rj) AS BIGINT) AS recovered_users,
+       CAST(count(*) FILTER (WHERE vf > rj) AS BIGINT) AS recovered_same_document,
+       {_pct("count(*) FILTER (WHERE av > rj)", "count(rj)")} AS recovery_rate_pct
+FROM pu LEFT JOIN anyv USING (user_key) GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 ENGAGEMENT_BY_VERSION_SQL = f"""

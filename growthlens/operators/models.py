@@ -48,28 +48,26 @@ def design_columns(df: DataFrame, categorical: list[str], numeric: list[str]) ->
     return cols
 
 
-def _dot(x: Column, beta: np.ndarray) -> Column:
-    coef = F.array(*[F.lit(float(b)) for b in beta])
-    return F.aggregate(F.zip_with(x, coef, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-
 def _partial_sums(beta: np.ndarray):
-    """A mapInPandas function: per-partition gradient and Hessian of the log-likelihood at beta."""
+    """A mapInPandas function: per-partition gradient, Hessian and value of the log-likelihood at beta."""
     d = len(beta)
 
     def run(batches):
         g = np.zeros(d)
         h = np.zeros((d, d))
+        value = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["_x"].to_numpy())
             n = pdf["_n"].to_numpy()
             ys = pdf["_ys"].to_numpy()
-            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+            eta = x @ beta
+            p = 1.0 / (1.0 + np.exp(-eta))
+            value += float(ys @ eta - n @ np.logaddexp(0.0, eta))
             g += x.T @ (ys - n * p)
             h += (x * (n * p * (1.0 - p))[:, None]).T @ x
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()]})
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "value": [value]})
 
     return run
 
@@ -88,7 +86,9 @@ def fit_logistic(
     (count and label sum), which leaves the likelihood unchanged. Each
     iteration sums the gradient and the Hessian: every partition computes
     its partial sums with NumPy, and Spark adds the per-partition vectors.
-    Stops when every score equation is within grad_tol of zero per row.
+    Stops when every score equation is within grad_tol of zero per row. A step
+    that lowers the likelihood is halved. Fails when max_iter evaluations do
+    not suffice.
     """
     numeric = numeric or []
     cols = design_columns(df, categorical, numeric)
@@ -101,21 +101,32 @@ def fit_logistic(
     beta = np.zeros(d)
     if 0.0 < positives < total:
         beta[0] = float(np.log(positives / (total - positives)))
-    schema = "g array<double>, h array<double>"
+    schema = "g array<double>, h array<double>, value double"
+    base, best, largest = beta, -np.inf, 0.0
     for _ in range(max_iter):
         parts = grouped.mapInPandas(_partial_sums(beta.copy()), schema)
         sums = parts.select(
             Summarizer.sum(array_to_vector(F.col("g"))).alias("g"),
             Summarizer.sum(array_to_vector(F.col("h"))).alias("h"),
+            F.sum("value").alias("value"),
         ).first()
         if sums["g"] is None:
             break
+        if sums["value"] < best - 1e-9 * abs(best):
+            beta = (base + beta) / 2
+            continue
+        base, best = beta, sums["value"]
         g = np.asarray(sums["g"].toArray())
         h = np.asarray(sums["h"].toArray()).reshape(d, d)
-        if np.max(np.abs(g)) <= grad_tol * max(total, 1.0):
+        largest = float(np.max(np.abs(g)))
+        if largest <= grad_tol * max(total, 1.0):
             break
         beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
-    eta = _dot(F.array(F.lit(1.0), *cols), beta)
+    else:
+        raise RuntimeError(f"the model did not converge in {max_iter} steps; the largest gradient left is {largest:g}")
+    eta = F.lit(float(beta[0]))
+    for weight, column in zip(beta[1:], cols, strict=True):
+        eta = eta + float(weight) * column
     return df.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)))
 
 

@@ -113,7 +113,7 @@ def referral_parents(invites: DataFrame) -> DataFrame:
     return users.join(parents, "user_key", "left")
 
 
-def referral_chain_depth(invites: DataFrame, max_rounds: int = 64) -> DataFrame:
+def referral_chain_depth(invites: DataFrame) -> DataFrame:
     """Parent, root and depth of every user in the referral forest; users on cycles get nulls.
 
     State per user: the furthest known ancestor (anc), the steps to it (dist)
@@ -139,7 +139,7 @@ def referral_chain_depth(invites: DataFrame, max_rounds: int = 64) -> DataFrame:
     ))
     unresolved = state.filter(~F.col("done")).count()
     rounds = 0
-    while unresolved > 0 and rounds < max_rounds:
+    while unresolved > 0:
         hop = state.select(
             F.col("user_key").alias("anc"),
             F.col("anc").alias("_anc2"),

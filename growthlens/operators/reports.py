@@ -21,7 +21,7 @@ from growthlens.constants import (
     REF_DATE,
     SESSION_BAND_EDGES,
 )
-from growthlens.functions.exact import pct, ratio_round
+from growthlens.functions.exact import pct, ratio_round, ratio_round_wide
 from growthlens.operators import kpis
 from growthlens.operators.measures import (
     arpu_of,
@@ -114,6 +114,10 @@ def funnel_dropoff(u: DataFrame) -> DataFrame:
 def channel_breakdown(u: DataFrame) -> DataFrame:
     """The channel funnel plus share of signups and conversion against the worst channel."""
     counts = kpis.funnel_counts(u)
+
+    def wide(name: str) -> Column:
+        return F.col(name).cast("decimal(19,0)")
+
     everything = Window.partitionBy()
     worst = F.min(
         F.struct(
@@ -133,7 +137,7 @@ def channel_breakdown(u: DataFrame) -> DataFrame:
         pct(F.col("invested"), F.col("signups"), 1).alias("conversion_pct"),
         pct(F.col("retained"), F.col("signups"), 1).alias("retention_pct"),
         pct(F.col("signups"), F.col("_total")).alias("signup_share_pct"),
-        ratio_round(F.col("invested") * F.col("_worst.s"), F.col("signups") * F.col("_worst.i"), 2).alias(
+        ratio_round_wide(wide("invested") * wide("_worst.s"), wide("signups") * wide("_worst.i")).alias(
             "conversion_vs_worst"
         ),
     ).orderBy(F.desc("conversion_pct"), F.asc("acquisition_channel"))
@@ -184,13 +188,21 @@ def ltv_vs_cac(
     months: int = CAC_WINDOW_MONTHS,
     margin: float = GROSS_MARGIN,
     days_per_month: int = DAYS_PER_MONTH,
+    acquired: DataFrame | None = None,
 ) -> DataFrame:
-    """Per-channel lifetime value (over the channel's own rows) against its acquisition cost."""
+    """Per-channel lifetime value (over the channel's own rows) against its acquisition cost.
+
+    acquired holds all users that the spending of these months brought in,
+    where u is only a part of them.
+    """
     parts = ltv_parts()
     per_channel = u.groupBy("acquisition_channel").agg(*[v.alias(k) for k, v in parts.items()])
-    joined = per_channel.join(spend, "acquisition_channel", "inner")
+    joined = per_channel.join(spend, "acquisition_channel", "inner").withColumn("_signups", F.col("_n"))
+    if acquired is not None:
+        signups = kpis.signups_by_channel(acquired).select("acquisition_channel", F.col("signups").alias("_signups"))
+        joined = joined.drop("_signups").join(signups, "acquisition_channel")
     ltv = ltv_of(F.col("_rev_cents"), F.col("_n"), F.col("_ret_sum"), F.col("_ret_n"), margin, days_per_month)
-    cac = ratio_round(F.col("monthly_spend") * months, F.col("_n"), 0)
+    cac = ratio_round(F.col("monthly_spend") * months, F.col("_signups"), 0)
     return (
         joined.select("acquisition_channel", ltv.alias("estimated_ltv"), cac.alias("cac_inr"))
         .select(

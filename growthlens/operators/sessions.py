@@ -133,14 +133,14 @@ def approx_daily_active_users(
     sessions: DataFrame,
     start: _dt.date = PERIOD_START,
     end: _dt.date = AS_OF,
-    rsd: float = 0.01,
+    lg_k: int = 14,
     deduplicated: bool = False,
 ) -> DataFrame:
-    """DAU estimated with HyperLogLog++ sketches (mergeable, order-independent); exact sessions."""
+    """DAU estimated with HyperLogLog sketches of 2**lg_k registers (mergeable, order-independent); exact sessions."""
     per_day = (
         with_day(valid_sessions(sessions, start, end, ("user_key",), deduplicated))
         .groupBy("activity_date")
-        .agg(F.approx_count_distinct("user_key", rsd).alias("approx_dau"), F.count(F.lit(1)).alias("sessions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_key", lg_k)).alias("approx_dau"), F.count(F.lit(1)).alias("sessions"))
     )
     return (
         calendar(spark, start, end)

@@ -122,7 +122,17 @@ def build_snapshot(
     churn_window_days: int = 30,
     tier1: tuple[str, ...] = TIER1_CITIES,
 ) -> DataFrame:
-    """The 16-column snapshot as of a date, one row per profiled user."""
+    """The 16-column snapshot as of a date, one row per profiled user.
+
+    A date before the last day of the records shows nothing that happened
+    later: no later signup, profile change, check, payment or invite.
+    """
+    if as_of < AS_OF:
+        after = F.lit(sessions.utc_midnight(as_of + _dt.timedelta(days=1)))
+        user_profiles, kyc_checks, investments, referral_invites = (
+            t.filter(F.col(c) < after)
+            for t, c in ((user_profiles, "updated_at"), (kyc_checks, "event_ts"), (investments, "txn_ts"), (referral_invites, "sent_at"))
+        )
     current = profiles.cleaned_current_profiles(user_profiles)
     signup = sessions.signups(user_profiles).select("user_key", utc_date(F.col("signup_ts")).alias("signup_date"))
     activity = (

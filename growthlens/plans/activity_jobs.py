@@ -156,6 +156,10 @@ def channel_payback(spark: SparkSession, root: str) -> DataFrame:
     return money.channel_payback(spark, users, tables.investments(spark, root), tables.channel_budgets(spark, root))
 
 
+def kyc_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return identity.kyc_rejection_reasons(tables.kyc_checks(spark, root))
+
+
 def kyc_recovery_by_document(spark: SparkSession, root: str) -> DataFrame:
     return identity.kyc_recovery_by_document(tables.kyc_checks(spark, root))
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthlens.checkpoints import cut
-from growthlens.constants import AS_OF, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
+from growthlens.constants import AS_OF, CAC_WINDOW_MONTHS, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
 from growthlens.functions.dates import utc_date
-from growthlens.operators import identity, kpis, profile, profiles, reports, sessions, snapshot
+from growthlens.operators import kpis, profile, profiles, reports, sessions, snapshot
 from growthlens.plans import storage
 from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
 from growthlens.sources import tables
 from growthlens.sources.schemas import APP_USERS
+from growthlens.streaming.versions import VersionedTable
 
 
 def read_users_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -145,9 +146,9 @@ def kpi_scorecard(spark: SparkSession, root: str, out: str | None = None, ref_da
 
 def merge_current_profiles(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Upsert change records into the current-profile table at path."""
-    merged = profiles.merge_current_profiles(storage.read_if_exists(spark, path), updates)
-    storage.replace_table(merged, path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, path)
+    table.append_version(profiles.merge_current_profiles(table.read(), updates))
+    return table.read()
 
 
 def current_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -157,9 +158,10 @@ def current_profiles(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def merge_profile_history(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    merged = profiles.merge_profile_history(storage.read_if_exists(spark, path), updates)
-    storage.replace_table(merged, path)
-    return spark.read.parquet(path)
+    """Merge change records into the history table at path."""
+    table = VersionedTable(spark, path)
+    table.append_version(profiles.merge_profile_history(table.read(), updates))
+    return table.read()
 
 
 def profile_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -168,27 +170,22 @@ def profile_history(spark: SparkSession, root: str, out: str | None = None) -> D
     return merge_profile_history(spark, tables.user_profiles(spark, root), path)
 
 
-def kyc_status_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert the identity-check events of root into out/kyc_status_current in one batch."""
-    path = f"{storage.output_root(spark, out, root)}/kyc_status_current"
-    batch = identity.kyc_status_current(tables.kyc_checks(spark, root))
-    existing = storage.read_if_exists(spark, path)
-    merged = batch if existing is None else identity.merge_kyc_status(existing, batch)
-    storage.replace_table(merged, path)
-    return spark.read.parquet(path)
+def months_between(first: _dt.date, last: _dt.date) -> int:
+    """Calendar months that a range of days touches."""
+    return (last.year - first.year) * 12 + last.month - first.month + 1
 
 
 DASHBOARD_DATASETS = {
-    "overview/cards": lambda u, spend, ref: reports.overview_cards(u, ref),
-    "acquisition/funnel_dropoff": lambda u, spend, ref: reports.funnel_dropoff(u),
-    "acquisition/channel_breakdown": lambda u, spend, ref: reports.channel_breakdown(u),
-    "acquisition/kyc_distribution": lambda u, spend, ref: profile.kyc_distribution(u),
-    "engagement/new_users_by_month": lambda u, spend, ref: kpis.new_users_by_month(u),
-    "engagement/churn_by_segment": lambda u, spend, ref: reports.churn_by_segment(u),
-    "engagement/cohort_retention": lambda u, spend, ref: kpis.cohort_retention(u),
-    "monetization/cards": lambda u, spend, ref: reports.monetization_cards(u),
-    "monetization/ltv_vs_cac": lambda u, spend, ref: reports.ltv_vs_cac(u, spend),
-    "monetization/cac_spread": lambda u, spend, ref: reports.cac_spread(u, spend),
+    "overview/cards": lambda u, by_channel, spend, ref, months: reports.overview_cards(u, ref),
+    "acquisition/funnel_dropoff": lambda u, by_channel, spend, ref, months: reports.funnel_dropoff(u),
+    "acquisition/channel_breakdown": lambda u, by_channel, spend, ref, months: reports.channel_breakdown(u),
+    "acquisition/kyc_distribution": lambda u, by_channel, spend, ref, months: profile.kyc_distribution(u),
+    "engagement/new_users_by_month": lambda u, by_channel, spend, ref, months: kpis.new_users_by_month(u),
+    "engagement/churn_by_segment": lambda u, by_channel, spend, ref, months: reports.churn_by_segment(u),
+    "engagement/cohort_retention": lambda u, by_channel, spend, ref, months: kpis.cohort_retention(u),
+    "monetization/cards": lambda u, by_channel, spend, ref, months: reports.monetization_cards(u),
+    "monetization/ltv_vs_cac": lambda u, by_channel, spend, ref, months: reports.ltv_vs_cac(u, spend, months, acquired=by_channel),
+    "monetization/cac_spread": lambda u, by_channel, spend, ref, months: reports.cac_spread(by_channel, spend, months),
 }
 
 
@@ -202,8 +199,10 @@ def refresh_dashboard_tables(
     """Recompute every dataset behind the four dashboard pages for one filter set.
 
     The filtered snapshot is written once and every dataset reads that copy,
-    so the source is scanned once however many pages there are. Returns one
-    row per written dataset with its path and row count.
+    so the source is scanned once however many pages there are. Spending is
+    known per channel and month only, so acquisition costs count the months of
+    the date filter and all users who signed up in them, whatever the other
+    filters say. Returns one row per written dataset with its path and row count.
     """
     base = f"{storage.output_root(spark, out, root)}/dashboard"
     chosen = STANDARD_FILTERS if filters is None else filters
@@ -211,10 +210,14 @@ def refresh_dashboard_tables(
     storage.write_table(reports.filter_users(tables.app_users(spark, root), **chosen), filtered_path)
     u = spark.read.parquet(filtered_path)
     spend = tables.channel_budgets(spark, root)
+    dates = chosen.get("date_range")
+    months = months_between(*dates) if dates else CAC_WINDOW_MONTHS
+    acquired = {k: v for k, v in chosen.items() if k in ("date_range", "channels", "date_column")}
+    by_channel = reports.filter_users(tables.app_users(spark, root), **acquired)
     written = []
     for name, build in DASHBOARD_DATASETS.items():
         path = f"{base}/{name}"
-        storage.write_table(build(u, spend, ref_date).coalesce(1), path)
+        storage.write_table(build(u, by_channel, spend, ref_date, months).coalesce(1), path)
         written.append((name, path))
     parts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -258,7 +261,9 @@ def refresh_activity_tables(spark: SparkSession, root: str, out: str | None = No
     clean_path = f"{base}/sessions_valid"
     valid = sessions.valid_sessions(tables.app_sessions(spark, root), end=AS_OF)
     month = F.date_format(utc_date(F.col("started_at")), "yyyy-MM")
-    valid.withColumn("activity_month", month).write.mode("overwrite").partitionBy("activity_month").parquet(clean_path)
+    # One file per month and 16th of its sessions, however many tasks read the log.
+    dealt = valid.withColumn("activity_month", month).repartition("activity_month", F.pmod(F.xxhash64("session_id"), F.lit(16)))
+    dealt.write.mode("overwrite").partitionBy("activity_month").parquet(clean_path)
     clean = spark.read.parquet(clean_path).drop("activity_month")
     written = []
     for name, df in _activity_datasets(spark, clean, tables.user_profiles(spark, root)).items():

@@ -44,6 +44,28 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
     fresh.write.mode("append").parquet(path)
 
 
+def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """The batch's sessions whose ids are not in the table at path, with their UTC day.
+
+    Copies of a session share started_at, and the table is partitioned by its
+    day, so only the days in the batch are read.
+    """
+    batch = cut(batch.withColumn("day", utc_date(F.col("started_at"))))
+    existing = storage.read_if_exists(spark, path)
+    if existing is None:
+        return batch
+    return batch.join(existing.filter(F.col("day").isin(days_of(batch))).select("session_id"), "session_id", "left_anti")
+
+
+def days_of(batch: DataFrame) -> list[_dt.date]:
+    """The days in a batch; no more than the calendar has."""
+    return [r[0] for r in batch.select("day").distinct().collect()]
+
+
+def append_by_day(rows: DataFrame, path: str) -> None:
+    rows.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+
+
 def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str], combine) -> None:
     """Write version batch_id: the previous version with the touched keys replaced by combine(old, new)."""
     existing = table.read(before=batch_id)
@@ -71,18 +93,14 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
     clean_path, bad_path = f"{base}/sessions", f"{base}/sessions_quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = sessions.earliest_deliveries(batch)
-        known = [t for t in (storage.read_if_exists(spark, clean_path), storage.read_if_exists(spark, bad_path)) if t is not None]
-        for t in known:
-            first = first.join(t.select("session_id"), "session_id", "left_anti")
-        first = cut(first)
+        first = cut(unseen(spark, unseen(spark, sessions.earliest_deliveries(batch), clean_path), bad_path))
         bad = first.filter(sessions.impossible_clock(start))
         good = first.filter(~sessions.impossible_clock(start))
-        bad.write.mode("append").parquet(bad_path)
-        good.write.mode("append").parquet(clean_path)
+        append_by_day(bad, bad_path)
+        append_by_day(good, clean_path)
 
     _run(stream_table(spark, root, "app_sessions"), handle, f"{base}/_checkpoint")
-    return spark.read.parquet(clean_path)
+    return spark.read.parquet(clean_path).drop("day")
 
 
 def kyc_status_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -118,25 +136,15 @@ def streaming_daily_active_users(
     days = VersionedTable(spark, f"{base}/daily_active_users")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = sessions.earliest_deliveries(batch)
-        existing = storage.read_if_exists(spark, seen_path)
-        if existing is not None:
-            first = first.join(existing.select("session_id"), "session_id", "left_anti")
-        first = cut(first.select("session_id", "user_key", "started_at", "ingested_at"))
-        first.write.mode("append").parquet(seen_path)
         lag = F.unix_micros("ingested_at") - F.unix_micros("started_at")
-        counted = first.filter(~sessions.impossible_clock(start) & (lag <= THREE_DAYS_MICROS)).withColumn(
-            "activity_date", utc_date(F.col("started_at"))
-        ).filter(F.col("activity_date") <= F.lit(end))
-        touched = counted.select("activity_date").distinct()
-        stored = spark.read.parquet(seen_path)
-        lag_s = F.unix_micros("ingested_at") - F.unix_micros("started_at")
-        valid = stored.filter(~sessions.impossible_clock(start) & (lag_s <= THREE_DAYS_MICROS)).withColumn(
-            "activity_date", utc_date(F.col("started_at"))
-        )
+        counts = ~sessions.impossible_clock(start) & (lag <= THREE_DAYS_MICROS) & (utc_date(F.col("started_at")) <= F.lit(end))
+        first = sessions.earliest_deliveries(batch, ("user_key",)).withColumn("day", utc_date(F.col("started_at")))
+        # All days of the batch count anew, also those whose sessions a stopped attempt has stored already.
+        touched = days_of(first.filter(counts))
+        append_by_day(unseen(spark, first.drop("day"), seen_path), seen_path)
+        valid = spark.read.parquet(seen_path).filter(F.col("day").isin(touched) & counts).withColumnRenamed("day", "activity_date")
         recount = (
-            valid.join(touched, "activity_date", "left_semi")
-            .groupBy("activity_date")
+            valid.groupBy("activity_date")
             .agg(F.count_distinct("user_key").alias("dau"), F.count(F.lit(1)).alias("sessions"))
         )
         upsert(days, recount, batch_id, ["activity_date"], lambda old, new: new)

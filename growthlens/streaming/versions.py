@@ -12,8 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.checkpoints import cut
-
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,8 +41,12 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
 
+    def append_version(self, df: DataFrame) -> None:
+        """Write df, which may read the newest version, as the next one. A stop meanwhile leaves the newest as it is."""
+        self.write(df, max(self.committed(), default=-1) + 1)
+
     def write(self, df: DataFrame, version: int) -> None:
-        cut(df).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self._made.append(version)
         for old in [v for v in self._made if v < version - 1]:
             self._fs.delete(self._Path(f"{self.path}/v={old}"), True)
