@@ -198,7 +198,7 @@ def fit_languages(labelled: DataFrame, slots: int = 1 << 15, least_script_share:
 
     The model's size is slots times the number of languages, whatever the
     amount of text. A language counts as written in each script that at least
-    least_script_share of its words use. Without labelled rows it fails.
+    least_script_share of its words use. Without labelled rows every text is "und".
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,7 @@ def fit_languages(labelled: DataFrame, slots: int = 1 << 15, least_script_share:
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang").mapInArrow(count, "lang string, slot long, n long")
     table = rows.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     if table.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(["und"], np.zeros((slots, 1), np.float32), np.zeros((len(_NAMES), 1), bool))
     languages = sorted(table["lang"].unique())
     counts = np.zeros((slots + len(_NAMES), len(languages)))
     counts[table["slot"], table["lang"].map(languages.index)] = table["n"]
