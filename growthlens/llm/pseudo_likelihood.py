@@ -31,6 +31,7 @@ SHARED = 512
 WIDTH = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 _BATCH = 1 << 14
+_SCORED = 1 << 13
 _ROW = 4096
 
 
@@ -76,37 +77,39 @@ def _contexts(words: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarra
     return out
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def _chosen(scores: np.ndarray, target: np.ndarray, slopes: bool) -> np.ndarray:
+    """The log-probability of each column's target under a softmax over the rows. With slopes, scores become the gradients of its negative."""
+    columns = np.arange(len(target))
+    own, top = scores[target, columns], scores.max(0)
+    np.exp(np.subtract(scores, top, out=scores), out=scores)
+    total = scores.sum(0)
+    if slopes:
+        scores /= total
+        scores[target, columns] -= 1
+    return own - top - np.log(total)
 
 
 def log_probabilities(net: WordNetwork, context: np.ndarray, target: np.ndarray, slopes: bool = False) -> tuple:
     """The log-probability of each target; with slopes, also the gradients of their negative sum."""
-    hidden, group = net.hidden(context), target // CLASSES
-    order = np.argsort(group, kind="stable")
-    hidden, group, within, context = hidden[order], group[order], target[order] % CLASSES, context[:, order]
-    rows = np.arange(len(target))
-    by_class = _log_softmax(hidden @ net.classes.T)
-    out = by_class[rows, group]
+    order = np.argsort((target // CLASSES).astype(np.uint8), kind="stable")
+    context, (group, within) = context[:, order], np.divmod(target[order], CLASSES)
+    hidden = net.hidden(context)
+    scores = net.classes @ hidden.T
+    found = _chosen(scores, group, slopes)
     bounds = np.searchsorted(group, np.arange(CLASSES + 1))
     if slopes:
-        error = np.exp(by_class)
-        error[rows, group] -= 1
-        back, on_classes, on_words = error @ net.classes, error.T @ hidden, np.zeros_like(net.words)
+        back, on_classes, on_words = scores.T @ net.classes, scores @ hidden, np.zeros_like(net.words)
     for c in np.flatnonzero(np.diff(bounds)):
         a, b = bounds[c : c + 2]
-        own = _log_softmax(hidden[a:b] @ net.words[c].T)
-        out[a:b] += own[rows[: b - a], within[a:b]]
+        scores = net.words[c] @ hidden[a:b].T
+        found[a:b] += _chosen(scores, within[a:b], slopes)
         if slopes:
-            error = np.exp(own)
-            error[rows[: b - a], within[a:b]] -= 1
-            back[a:b] += error @ net.words[c]
-            on_words[c] = error.T @ hidden[a:b]
+            back[a:b] += scores.T @ net.words[c]
+            on_words[c] = scores @ hidden[a:b]
+    out = np.empty(len(found))
+    out[order] = found
     if not slopes:
-        result = np.empty(len(out))
-        result[order] = out
-        return (result,)
+        return (out,)
     back = back[:, :WIDTH] * (1 - hidden[:, :WIDTH] ** 2)
     on_around = np.stack([np.stack([np.bincount(c, weights=back[:, k], minlength=WORDS + 1) for k in range(WIDTH)], 1) for c in context])
     return out, on_around, on_classes, on_words
@@ -194,7 +197,7 @@ def score_texts(docs: DataFrame, net: WordNetwork, keep: list[str] | None = None
 
     def compute(texts: Texts) -> dict:
         words, owner = net.coded(texts), texts.text_of_word()
-        parts = [log_probabilities(net, _contexts(words, owner, at), words[at])[0] for at in np.split(np.arange(len(words)), range(_BATCH, len(words), _BATCH)) if len(at)]
+        parts = [log_probabilities(net, _contexts(words, owner, at), words[at])[0] for at in np.split(np.arange(len(words)), range(_SCORED, len(words), _SCORED)) if len(at)]
         total = np.bincount(owner, weights=np.concatenate(parts) if parts else None, minlength=len(texts)).astype(float)
         n = np.diff(texts.firsts)
         return {"n_words": n, "log_likelihood": total, "word_log_likelihood": total / np.maximum(n, 1)}
