@@ -26,15 +26,10 @@ TXN_STATUSES = ("success", "failed", "pending")
 SAVING_KINDS = ("deposit", "auto_save")
 
 
-def distinct_transactions(investments: DataFrame) -> DataFrame:
-    """One row per txn_id (copies share it), with the status cleaned."""
-    cols = [c for c in investments.columns if c != "txn_id"]
-    once = investments.groupBy("txn_id").agg(*[F.first(c).alias(c) for c in cols])
-    return once.withColumn("status", canonical_label(F.col("status"), TXN_STATUSES))
-
-
 def successful(investments: DataFrame) -> DataFrame:
-    return distinct_transactions(investments).filter(F.col("status") == "success")
+    """Successful transactions, each once: rows of one txn_id are copies, so equal rows collapse by hash."""
+    ok = investments.filter(canonical_label(F.col("status"), TXN_STATUSES) == "success")
+    return ok.select("txn_id", "user_key", "txn_ts", "kind", "amount_inr", "fee_inr").distinct()
 
 
 def first_deposits(investments: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 Spark's exact percentile keeps every distinct value of a group in one
 aggregation buffer, which breaks when one group holds a third of a large
-table. Here each wanted rank is narrowed down like a distributed selection:
-value ranges are cut into buckets at approximate quantiles (mergeable
-sketches), bucket sizes are counted, and only the bucket holding the rank is
-kept, until it is small enough to rank exactly with repeated values
-collapsed to counts. Every step is a partial aggregate, a join with a few
-ranges, or a window over a bounded range.
+table. Here the rows collapse to one per group and distinct value, and are
+sorted into partitions by range. Counts per partition tell which partition
+holds a wanted rank, and only those partitions are ranked. The number of passes
+is the same for every input, and no task holds more than one partition.
 """
 
 from __future__ import annotations
@@ -31,112 +29,36 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    qs: Sequence[float],
-    buckets: int = 32,
-    max_distinct: int = 200_000,
-    max_levels: int = 64,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """Per group of keys, the q-quantiles of value at position q * (n - 1), linearly interpolated.
 
     Returns the key columns and q0, q1, ... (doubles), one row per group with
     at least one non-null value.
-
-    Each wanted rank (lower and upper neighbour of every q) is tracked as a
-    value range (lo, hi] and its rank inside that range. A range with more
-    than max_distinct distinct values is cut into buckets at approximate
-    quantiles and narrowed to the bucket holding the rank; this repeats until
-    every range is small, and the final ranges are ranked exactly after
-    collapsing repeated values. A range that stops narrowing (one value
-    dominates it) and any range left after max_levels passes are ranked
-    exactly as they are. Every pass is a join of the rows with the few
-    active ranges (broadcast by size) and partial aggregates, so no task ever
-    holds more than max_distinct values of a group.
     """
     keys = list(keys)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    values = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    values = cut(values.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+    group = Window.partitionBy(*keys)
+    parts = values.groupBy(*keys, "_part").agg(F.sum("_k").alias("_c"))
+    parts = parts.withColumns({"_n": F.sum("_c").over(group), "_end": F.sum("_c").over(group.orderBy("_part"))})
     wanted = []
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
         lo = F.floor(pos).cast("long")
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        frac = pos - lo.cast("double")
-        wanted.append(F.struct(F.lit(i).alias("_i"), F.lit(0).alias("_side"), lo.alias("_local"), frac.alias("_f")))
-        wanted.append(F.struct(F.lit(i).alias("_i"), F.lit(1).alias("_side"), hi.alias("_local"), frac.alias("_f")))
-    targets = cut(
-        counts.select(*keys, F.inline(F.array(*wanted))).select(
-            *keys,
-            "_i",
-            "_side",
-            "_local",
-            "_f",
-            F.lit(None).cast("double").alias("_lo"),
-            F.lit(None).cast("double").alias("_hi"),
-        )
-    )
-    probs = [j / buckets for j in range(1, buckets)]
-
-    def rows_in(ranges: DataFrame) -> DataFrame:
-        joined = null_safe_join(v, ranges, keys)
-        inside = (F.col("_lo").isNull() | (F.col("_v") > F.col("_lo"))) & (
-            F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-        )
-        return joined.filter(inside)
-
-    range_cols = keys + ["_lo", "_hi"]
-    targets = targets.withColumn("_final", F.lit(False))
-    for _ in range(max_levels):
-        open_ranges = targets.filter(~F.col("_final")).select(*range_cols).distinct()
-        stats = cut(
-            rows_in(open_ranges)
-            .groupBy(*range_cols)
-            .agg(
-                F.approx_count_distinct("_v").alias("_d"),
-                F.percentile_approx("_v", probs, 20 * buckets).alias("_splits"),
-            )
-        )
-        big = stats.filter(F.col("_d") > max_distinct)
-        if big.isEmpty():
-            break
-        tagged = null_safe_join(rows_in(big.select(*range_cols)), big.select(*range_cols, "_splits"), range_cols)
-        tagged = tagged.withColumn("_b", F.size(F.filter(F.col("_splits"), lambda x: x < F.col("_v"))))
-        sizes = tagged.groupBy(*range_cols, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_splits").alias("_splits"))
-        in_range = Window.partitionBy(*range_cols).orderBy("_b")
-        sizes = sizes.withColumn("_end", F.sum("_c").over(in_range)).withColumn("_start", F.col("_end") - F.col("_c"))
-        moving = targets.filter(~F.col("_final"))
-        moved = null_safe_join(moving, sizes, range_cols).filter(
-            (F.col("_local") >= F.col("_start")) & (F.col("_local") < F.col("_end"))
-        )
-        new_lo = F.when(F.col("_b") == 0, F.col("_lo")).otherwise(F.element_at("_splits", F.col("_b")))
-        new_hi = F.when(F.col("_b") == buckets - 1, F.col("_hi")).otherwise(F.element_at("_splits", F.col("_b") + 1))
-        moved = moved.select(
-            *keys,
-            "_i",
-            "_side",
-            (F.col("_local") - F.col("_start")).alias("_local"),
-            "_f",
-            new_lo.alias("_lo"),
-            new_hi.alias("_hi"),
-            (F.col("_lo").eqNullSafe(new_lo) & F.col("_hi").eqNullSafe(new_hi)).alias("_final"),
-        )
-        settled = targets.filter(F.col("_final"))
-        small = null_safe_join(moving, big.select(*range_cols), range_cols, "left_anti").withColumn(
-            "_final", F.lit(True)
-        )
-        targets = cut(settled.unionByName(small).unionByName(moved))
-        if targets.filter(~F.col("_final")).isEmpty():
-            break
+        for side, rank in enumerate((lo, F.least(lo + 1, F.col("_n") - 1))):
+            wanted.append(F.struct(F.lit(i).alias("_i"), F.lit(side).alias("_side"), rank.alias("_rank"), (pos - lo).alias("_f")))
+    start = (F.col("_end") - F.col("_c")).alias("_start")
+    targets = parts.select(*keys, "_part", start, "_end", F.inline(F.array(*wanted)))
+    targets = targets.filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end"))).drop("_end")
 
-    ranges = targets.select(*range_cols).distinct()
-    values = rows_in(ranges).groupBy(*range_cols, "_v").agg(F.count(F.lit(1)).alias("_k"))
-    in_range = Window.partitionBy(*range_cols).orderBy("_v")
-    values = values.withColumn("_upto", F.sum("_k").over(in_range)).withColumn("_from", F.col("_upto") - F.col("_k"))
-    picked = null_safe_join(targets, values, range_cols).filter(
-        (F.col("_local") >= F.col("_from")) & (F.col("_local") < F.col("_upto"))
+    place = [*keys, "_part"]
+    ranked = null_safe_join(values, targets.select(*place, "_start").distinct(), place)
+    upto = F.col("_start") + F.sum("_k").over(Window.partitionBy(*place).orderBy("_v"))
+    ranked = ranked.select(*place, "_v", "_k", upto.alias("_upto"))
+    picked = null_safe_join(targets, ranked, place).filter(
+        (F.col("_rank") >= F.col("_upto") - F.col("_k")) & (F.col("_rank") < F.col("_upto"))
     )
     per_q = picked.groupBy(*keys, "_i").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo_v"),

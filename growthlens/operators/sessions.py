@@ -51,13 +51,13 @@ def earliest_deliveries(sessions: DataFrame, columns: tuple[str, ...] = SESSION_
 
     Only the named columns are carried (session_id, started_at and
     ingested_at always are), so a query that needs three columns reads three.
+    Rows of one session with the same ingested_at are copies, so each column
+    can be picked on its own; without text columns Spark then aggregates by
+    hash and does not sort the log.
     """
     keep = [c for c in SESSION_COLUMNS if c in set(columns) | {"session_id", "started_at", "ingested_at"}]
-    others = [c for c in keep if c not in ("session_id", "ingested_at")]
-    first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in others])).alias("_first")
-    return sessions.select(*keep).groupBy("session_id").agg(first).select(
-        "session_id", *[F.col(f"_first.{c}").alias(c) for c in keep if c != "session_id"]
-    ).select(*keep)
+    first = [F.min_by(c, "ingested_at").alias(c) for c in keep if c not in ("session_id", "ingested_at")]
+    return sessions.groupBy("session_id").agg(F.min("ingested_at").alias("ingested_at"), *first).select(*keep)
 
 
 def valid_sessions(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.functions.exact import ratio_round_wide
-from growthlens.operators import identity, models, snapshot
+from growthlens.operators import identity, models, money, sessions, snapshot
 from growthlens.plans import publish
 from growthlens.sources.schemas import SCHEMAS
 from growthlens.streaming import jobs
@@ -103,3 +103,30 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, scratch):
 
 def test_months_of_a_date_filter():
     assert publish.months_between(dt.date(2025, 11, 3), dt.date(2026, 4, 30)) == 6
+
+
+def test_sessions_count_once_without_sorting_the_log(spark):
+    def session(i, user, started, ingested):
+        return {"session_id": i, "user_key": user, "started_at": started, "ingested_at": ingested, "device": "Android"}
+
+    log = rows(
+        spark, "app_sessions",
+        session(1, 1, day(1, 1), day(1, 1)), session(1, 1, day(1, 1), day(1, 1)), session(1, 1, day(1, 1), day(1, 3)),
+        session(2, 1, day(1, 1, 15), day(1, 1, 16)), session(3, 2, day(1, 1), day(1, 2)), session(4, 2, day(1, 3), day(1, 2)), session(5, 3, day(1, 3), day(1, 3)),
+    )
+    days = sessions.daily_active_users(spark, log, dt.date(2026, 1, 1), dt.date(2026, 1, 3))
+    assert [tuple(r) for r in days.collect()] == [(dt.date(2026, 1, 1), 2, 3), (dt.date(2026, 1, 2), 0, 0), (dt.date(2026, 1, 3), 1, 1)]
+    assert "SortAggregate" not in days._jdf.queryExecution().toString()
+    first = {r.session_id: r for r in sessions.earliest_deliveries(log).collect()}
+    assert (first[1].ingested_at, first[1].device, first[1].app_version) == (log.first().ingested_at, "Android", None)
+
+
+def test_transactions_count_once(spark):
+    def moved(i, user, status, fee, kind="deposit"):
+        return {"txn_id": i, "user_key": user, "txn_ts": day(1, i), "kind": kind, "status": status, "amount_inr": 100.0, "fee_inr": fee}
+
+    log = rows(spark, "investments", moved(1, 1, " SUCCESS", 1.5), moved(1, 1, " SUCCESS", 1.5), moved(2, 1, "failed", 9.0), moved(3, 2, "success", None, "withdrawal"))
+    channels = spark.createDataFrame([(1, "Organic"), (2, "Organic")], "user_key long, channel string")
+    got = money.monthly_revenue_by_channel(log, channels).first().asDict()
+    assert money.successful(log).count() == 2
+    assert (got["revenue_month"], got["acquisition_channel"], got["fee_revenue"]) == ("2026-01", "Organic", 1.5)

@@ -36,12 +36,16 @@ def test_without_keys(spark):
     assert (got["q0"], got["q1"]) == (25.0, 99.0)
 
 
-def test_refinement_with_small_ranges(spark):
+def test_groups_spread_over_many_partitions(spark):
     rng = random.Random(11)
     rows = [("hot", rng.choice([rng.gauss(0, 1), 5.0])) for _ in range(3000)]
     rows += [("ties", float(rng.choice([1.0, 2.0, 2.0]))) for _ in range(400)] + [(None, 3.5)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(5)
-    got = {r["g"]: (r["q0"], r["q1"]) for r in exact_quantiles(df, ["g"], "x", (0.5, 0.9), buckets=8, max_distinct=20).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["g"]: (r["q0"], r["q1"]) for r in exact_quantiles(df, ["g"], "x", (0.5, 0.9)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g in ("hot", "ties", None):
         want = np.quantile([x for gg, x in rows if gg == g], [0.5, 0.9])
         assert np.allclose(got[g], want, rtol=1e-12, atol=1e-12), g
