@@ -6,7 +6,9 @@ over the words of the class give the probability. A text's score is the sum of
 the log-probabilities of all its words.
 
 The frequent words of the corpus have their own place in the vocabulary, and the
-others share places by hash. Every task trains a copy of the network on its own
+others share places by hash. A shared place's probability is divided among its
+words by their counts in the whole corpus, with half a count for unseen words.
+These counts stay a distributed table, as it grows with the corpus. Every task trains a copy of the network on its own
 documents, where each pass masks one word in eight, and the copies are averaged
 by the number of words behind them. All documents take part, and the network
 keeps its size.
@@ -14,6 +16,7 @@ keeps its size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from growthlens.checkpoints import cut
 from growthlens.llm.texts import Texts, blocks, map_texts
@@ -33,6 +37,8 @@ NEIGHBOURS = (-2, -1, 1, 2)
 _BATCH = 1 << 14
 _SCORED = 1 << 13
 _ROW = 4096
+_UNSEEN = 0.5
+_RANGE_WORDS = 1 << 22
 
 
 @dataclass
@@ -49,14 +55,13 @@ class WordNetwork:
     classes: np.ndarray
     words: np.ndarray
 
-    def coded(self, texts: Texts) -> np.ndarray:
-        """The vocabulary place of each word."""
-        hashes, _, codes = texts.vocabulary(fold=True)
+    def placed(self, hashes: np.ndarray) -> np.ndarray:
+        """The vocabulary place of each hashed word."""
         out = (WORDS - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
         if len(self.known):
             at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
             out = np.where(self.known[at] == hashes, self.places[at], out)
-        return out[codes]
+        return out
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
         total = self.around[0][context[0]]
@@ -67,6 +72,20 @@ class WordNetwork:
         return out
 
 
+@dataclass
+class WordModel:
+    """A network, and what divides its shared places among their words.
+
+    counts: word (its hash) and n, for every word of the corpus. totals: how
+    often the words of each shared place occur. n_words: of the whole corpus.
+    """
+
+    net: WordNetwork
+    counts: DataFrame
+    totals: np.ndarray
+    n_words: int
+
+
 def _contexts(words: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The neighbours of the words at the given places; beyond a text's ends, the edge."""
     out = np.full((len(NEIGHBOURS), len(at)), WORDS)
@@ -140,8 +159,8 @@ def _train(net: WordNetwork, words: np.ndarray, owner: np.ndarray, first: int, m
     return len(at)
 
 
-def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordNetwork:
-    """A network trained on every text of docs. Without any word it predicts all words alike."""
+def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordModel:
+    """A model trained on every text of docs. Without any word it predicts all words alike."""
     rows = docs.select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +169,14 @@ def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordNet
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(codes, minlength=len(hashes)))], names=["word", "n"])
 
     counted = cut(rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counted.agg(F.sum("n")).first()[0] or 0
+    shared = counted.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("place")).agg(F.sum("n").alias("n")).toPandas()
     top = counted.orderBy(F.desc("n"), "word").limit(WORDS - SHARED).toPandas()
+    totals = np.bincount(shared["place"].to_numpy(np.int64), weights=shared["n"].to_numpy(float), minlength=SHARED)
+    n_words = int(totals.sum())
+    totals -= np.bincount(top["word"].to_numpy(np.int64) & (SHARED - 1), weights=top["n"].to_numpy(float), minlength=SHARED)
     counts = np.ones(WORDS)
     counts[: len(top)] += top["n"]
-    counts[-SHARED:] += (total - top["n"].sum()) / SHARED
+    counts[-SHARED:] += totals
     net = _initial(counts, top["word"].to_numpy(np.int64).view(np.uint64))
     shapes = [net.around.shape, net.classes.shape, net.words.shape]
 
@@ -164,7 +186,8 @@ def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordNet
             own = WordNetwork(start.known, start.places, start.around.copy(), start.classes.copy(), start.words.copy())
             memory, seen = [np.zeros(s) for s in shapes], 0
             for _, texts in blocks(batches, "text"):
-                seen += _train(own, own.coded(texts), texts.text_of_word(), turn, memory, rate)
+                hashes, _, codes = texts.vocabulary(fold=True)
+                seen += _train(own, own.placed(hashes)[codes], texts.text_of_word(), turn, memory, rate)
             if seen:
                 flat = np.concatenate([own.around.ravel(), own.classes.ravel(), own.words.ravel()])
                 flat = np.append(flat, np.zeros(-len(flat) % _ROW, np.float32)).reshape(-1, _ROW)
@@ -186,23 +209,85 @@ def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordNet
             ends = np.cumsum([int(np.prod(s)) for s in shapes])
             around, classes, words = (flat[a:b].reshape(s) for a, b, s in zip([0, *ends[:-1]], ends, shapes, strict=True))
             net = WordNetwork(net.known, net.places, around, classes, words)
-    return net
+    return WordModel(net, counted, totals, n_words)
+
 
+def _log_shares(blocks_words: DataFrame, model: WordModel) -> DataFrame:
+    """For each block's ascending word hashes (block, words), the logs of the words' shares of their places, in runs: block, start, shares.
 
-def score_texts(docs: DataFrame, net: WordNetwork, keep: list[str] | None = None) -> DataFrame:
+    Words and counts meet by ranges of the hash, whose number grows with the corpus.
+    """
+    bits, totals = max(5, (model.n_words // _RANGE_WORDS).bit_length()), model.totals
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                words = np.frombuffer(words, np.uint64)
+                ranges, starts = np.unique((words >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
+                runs = [run.tobytes() for run in np.split(words, starts[1:])] if len(words) else []
+                yield pa.RecordBatch.from_arrays([pa.array(ranges), pa.array(np.full(len(runs), block)), pa.array(starts), pa.array(runs, pa.binary())], names=["range", "block", "start", "words"])
+
+    def look_up(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        known, n = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+        order = np.argsort(known)
+        known, n = known[order], np.append(n[order], 0)
+        shares = []
+        for words in asked["words"].to_pylist():
+            words = np.frombuffer(words, np.uint64)
+            at = np.searchsorted(known, words)
+            seen = at < len(known)
+            seen[seen] = known[at[seen]] == words[seen]
+            shares.append(np.log(np.where(seen, n[at], _UNSEEN) / (totals[words % np.uint64(SHARED)] + _UNSEEN)).tobytes())
+        return pa.table({"block": asked["block"], "start": asked["start"], "shares": pa.array(shares, pa.binary())})
+
+    asked = blocks_words.mapInArrow(split, "range long, block long, start long, words binary")
+    counts = model.counts.select(F.shiftrightunsigned("word", 64 - bits).alias("range"), "word", "n")
+    return asked.groupBy("range").cogroup(counts.groupBy("range")).applyInArrow(look_up, "block long, start long, shares binary")
+
+
+def score_texts(docs: DataFrame, model: WordModel, keep: list[str] | None = None) -> DataFrame:
     """docs with n_words, log_likelihood (the sum over all words of the whole text) and word_log_likelihood, its mean.
 
     A text without words, or a null one, has 0 in each.
     """
+    net = model.net
 
     def compute(texts: Texts) -> dict:
-        words, owner = net.coded(texts), texts.text_of_word()
+        hashes, _, codes = texts.vocabulary(fold=True)
+        places = net.placed(hashes)
+        words, owner = places[codes], texts.text_of_word()
         parts = [log_probabilities(net, _contexts(words, owner, at), words[at])[0] for at in np.split(np.arange(len(words)), range(_SCORED, len(words), _SCORED)) if len(at)]
         total = np.bincount(owner, weights=np.concatenate(parts) if parts else None, minlength=len(texts)).astype(float)
-        n = np.diff(texts.firsts)
-        return {"n_words": n, "log_likelihood": total, "word_log_likelihood": total / np.maximum(n, 1)}
-
-    return map_texts(docs, compute, "n_words long, log_likelihood double, word_log_likelihood double", keep)
+        # The block's words in shared places, ascending, stand in its first row; each text has their numbers.
+        sharing = np.flatnonzero(places >= WORDS - SHARED)
+        sharing = sharing[np.argsort(hashes[sharing])]
+        numbers = np.full(len(hashes), -1, np.int32)
+        numbers[sharing] = np.arange(len(sharing))
+        numbers = numbers[codes]
+        bounds = np.append(0, np.cumsum(numbers >= 0))[texts.firsts]
+        numbers = numbers[numbers >= 0]
+        return {
+            "n_words": np.diff(texts.firsts),
+            "log_likelihood": total,
+            "_block": np.full(len(texts), uuid.uuid4().int >> 65),
+            "_words": [hashes[sharing].tobytes()] + [None] * (len(texts) - 1),
+            "_numbers": [numbers[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
+        }
+
+    scored = cut(map_texts(docs, compute, "n_words long, log_likelihood double, _block long, _words binary, _numbers binary", keep))
+    shares = _log_shares(scored.where("_words is not null").select(F.col("_block").alias("block"), F.col("_words").alias("words")), model)
+    rows = scored.drop("_words")
+    kept = [f for f in rows.schema if f.name not in ("log_likelihood", "_block", "_numbers")]
+
+    def add(texts: pa.Table, shares: pa.Table) -> pa.Table:
+        runs = sorted(zip(shares["start"].to_pylist(), shares["shares"].to_pylist(), strict=True))
+        logs = np.frombuffer(b"".join(run for _, run in runs))
+        total = texts["log_likelihood"].to_numpy() + [logs[np.frombuffer(x, np.int32)].sum() for x in texts["_numbers"].to_pylist()]
+        columns = [*(texts[f.name] for f in kept), pa.array(total), pa.array(total / np.maximum(texts["n_words"].to_numpy(), 1))]
+        return pa.table(columns, names=[*(f.name for f in kept), "log_likelihood", "word_log_likelihood"])
+
+    schema = T.StructType([*kept, *T.StructType.fromDDL("log_likelihood double, word_log_likelihood double")])
+    return rows.groupBy("_block").cogroup(shares.groupBy("block")).applyInArrow(add, schema)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,18 @@ def test_order_raises_the_pseudo_likelihood(spark):
     assert (got[3].n_words, got[3].log_likelihood) == (0, 0.0)
 
 
+def test_rare_words_divide_a_shared_place(spark):
+    """8,000 made-up words, more than have a place of their own: the model's probabilities of all words add up to one."""
+    counts = {f"w{i}": 3 if i < 4000 else 2 if i < 5000 else 1 for i in range(8000)}
+    rows = spark.createDataFrame([(i, w) for i, w in enumerate(w for w, n in counts.items() for _ in range(n))], "doc_id long, text string").repartition(3)
+    model = pseudo_likelihood.fit_network(rows)
+    tests = spark.createDataFrame([*((w,) for w in counts), ("never-seen",), ("w7999 never-seen",)], "text string")
+    got = {r.text: r.log_likelihood for r in pseudo_likelihood.score_texts(tests, model).collect()}
+    assert len(got) == 8002 and 0.9 < sum(np.exp(got[w]) for w in counts) < 1
+    frequent, rare = (np.mean([np.exp(got[w]) for w, n in counts.items() if n == k]) for k in (3, 1))
+    assert 2 < frequent / rare < 4 and np.exp(got["never-seen"]) < rare
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert near_duplicates.near_duplicates(nothing).count() == 0
