@@ -8,10 +8,11 @@ the log-probabilities of all its words.
 The frequent words of the corpus have their own place in the vocabulary, and the
 others share places by hash. A shared place's probability is divided among its
 words by their counts in the whole corpus, with half a count for unseen words.
-These counts stay a distributed table, as it grows with the corpus. Every task trains a copy of the network on its own
-documents, where each pass masks one word in eight, and the copies are averaged
-by the number of words behind them. All documents take part, and the network
-keeps its size.
+These counts stay a distributed table, as it grows with the corpus.
+
+Every task trains a copy of the network on its own documents, and the copies are
+averaged by the number of words behind them. This happens in several rounds,
+which take turns in the words they predict, so that each word is predicted once.
 """
 
 from __future__ import annotations
@@ -146,9 +147,9 @@ def _initial(counts: np.ndarray, hashes: np.ndarray) -> WordNetwork:
     return WordNetwork(hashes[order], order, around, outputs[:CLASSES], outputs[CLASSES:].reshape(CLASSES, CLASSES, WIDTH + 1))
 
 
-def _train(net: WordNetwork, words: np.ndarray, owner: np.ndarray, first: int, memory: list[np.ndarray], rate: float) -> int:
-    """Steps of gradient descent (Adagrad) over every eighth word from the given one."""
-    at = np.arange(first, len(words), 8)
+def _train(net: WordNetwork, words: np.ndarray, owner: np.ndarray, first: int, stride: int, memory: list[np.ndarray], rate: float) -> int:
+    """Steps of gradient descent (Adagrad) that predict every stride-th word from the given one."""
+    at = np.arange(first, len(words), stride)
     for i in range(0, len(at), _BATCH):
         part = at[i : i + _BATCH]
         _, *slopes = log_probabilities(net, _contexts(words, owner, part), words[part], slopes=True)
@@ -160,7 +161,7 @@ def _train(net: WordNetwork, words: np.ndarray, owner: np.ndarray, first: int, m
 
 
 def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordModel:
-    """A model trained on every text of docs. Without any word it predicts all words alike."""
+    """A model trained to predict every word of docs, each in one of the rounds. Without any word it predicts all words alike."""
     rows = docs.select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +188,7 @@ def fit_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WordMod
             memory, seen = [np.zeros(s) for s in shapes], 0
             for _, texts in blocks(batches, "text"):
                 hashes, _, codes = texts.vocabulary(fold=True)
-                seen += _train(own, own.placed(hashes)[codes], texts.text_of_word(), turn, memory, rate)
+                seen += _train(own, own.placed(hashes)[codes], texts.text_of_word(), turn, rounds, memory, rate)
             if seen:
                 flat = np.concatenate([own.around.ravel(), own.classes.ravel(), own.words.ravel()])
                 flat = np.append(flat, np.zeros(-len(flat) % _ROW, np.float32)).reshape(-1, _ROW)

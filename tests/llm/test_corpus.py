@@ -143,6 +143,14 @@ def test_order_raises_the_pseudo_likelihood(spark):
     assert (got[3].n_words, got[3].log_likelihood) == (0, 0.0)
 
 
+def test_training_predicts_every_word(spark):
+    """Eight words in a fixed order: each is learned, so all of them together beat their plain frequencies."""
+    text = " ".join(["alpha beta gamma delta epsilon zeta eta theta"] * 60)
+    rows = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string")
+    got = pseudo_likelihood.score_texts(rows.limit(1), pseudo_likelihood.fit_network(rows)).first()
+    assert got.word_log_likelihood > np.log(1 / 8)
+
+
 def test_rare_words_divide_a_shared_place(spark):
     """8,000 made-up words, more than have a place of their own: the model's probabilities of all words add up to one."""
     counts = {f"w{i}": 3 if i < 4000 else 2 if i < 5000 else 1 for i in range(8000)}
