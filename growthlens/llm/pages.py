@@ -3,8 +3,9 @@
 The standard library's parser streams a page's tags and text. Every block of
 text becomes a line with its share of text among text and tags. These shares,
 smoothed over neighbouring lines with a Gaussian, rise where the page has prose.
-Lines above a threshold form regions; the element that holds most of their text
-is the article, and all of its own lines are kept, the short ones included.
+Lines above a threshold form regions; the container that holds most of their text
+is the article, and all of its own lines are kept, the short ones included. If the
+page marks no article itself, regions and headings outside the container stay too.
 Lines in navigation, adverts, comments and the like count as without text.
 """
 
@@ -32,6 +33,10 @@ _ASIDE = re.compile(
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = frozenset("article aside body div dl fieldset footer form header main nav ol section table ul td blockquote".split())
 
+#: Elements that can hold a whole article.
+_CONTAINERS = frozenset("article body center div main section td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 
 class _Lines(HTMLParser):
     """Collects lines: text, number of tags, the elements around it, and whether they are beside the article."""
@@ -41,6 +46,8 @@ class _Lines(HTMLParser):
         self.stack: list[tuple[str, int, bool]] = []
         self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.articles: set[int] = set()
+        self.containers: set[int] = set()
+        self.headings: set[int] = set()
         self.parts: list[str] = []
         self.tags = self.elements = 0
 
@@ -77,6 +84,10 @@ class _Lines(HTMLParser):
         beside = tag in _SKIPPED and not (tag == "header" and any(e in self.articles for _, e, _ in self.stack)) or not top and bool(named and _ASIDE.search(named))
         if tag in ("article", "main"):
             self.articles.add(self.elements)
+        if tag in _CONTAINERS:
+            self.containers.add(self.elements)
+        if tag in _HEADINGS:
+            self.headings.add(self.elements)
         self.stack.append((tag, self.elements, beside or bool(self.stack) and self.stack[-1][2]))
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,9 +134,13 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
             held[element] = held.get(element, 0) + len(text)
     whole = sum(len(line[0]) for line, is_in in zip(lines, chosen, strict=True) if is_in)
     marked = [e for e in parser.articles if held.get(e, 0)]
+    if marked:
+        root = max(marked, key=lambda e: (held[e], e))
+        return "\n\n".join(text for text, _, around, beside in lines if not beside and root in around)
     # Later elements lie deeper: the last that still holds nearly all of the text is the closest around it.
-    root = max(marked, key=lambda e: (held[e], e)) if marked else max((e for e, n in held.items() if n >= 0.9 * whole), default=None)
-    return "\n\n".join(text for text, _, around, beside in lines if not beside and (root is None or root in around))
+    root = max((e for e, n in held.items() if e in parser.containers and n >= 0.9 * whole), default=None)
+    kept = (is_in or root is None or root in around or not parser.headings.isdisjoint(around) for (_, _, around, _), is_in in zip(lines, chosen, strict=True))
+    return "\n\n".join(text for (text, _, _, beside), is_kept in zip(lines, kept, strict=True) if is_kept and not beside)
 
 
 @F.arrow_udf(T.StringType())

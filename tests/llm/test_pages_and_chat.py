@@ -19,6 +19,17 @@ def test_article_without_its_surroundings():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>menu</nav>") == ""
 
 
+def test_title_and_intro_stay_with_one_long_paragraph():
+    long = "A long paragraph of many words. " * 60
+    want = f"Title\n\nShort intro.\n\n{long.strip()}"
+    for body in (
+        f"<div><h1>Title</h1><p>Short intro.</p><p>{long}</p></div>",
+        f"<h1>Title</h1><div><p>Short intro.</p><p>{long}</p></div>",
+        f"<div><h1>Title</h1></div><p>Short intro.</p><div><p>{long}</p></div>",
+    ):
+        assert pages.main_text(f"<html><body><nav>Home</nav>{body}<footer>us</footer></body></html>") == pages.main_text(body) == want
+
+
 def test_log_folds_into_final_messages(spark):
     marks = "</s>[INST] [\\/INST] <\\\\s>"
     events = spark.createDataFrame(
