@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 
 def squash_spaces(col: Column) -> Column:
     """Trim white space at both ends and collapse inner runs to one space."""
-    return F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(trimmed(col), r"\s+", " ")
 
 
 @pandas_udf(T.StringType())
@@ -34,14 +34,21 @@ def nfc(col: Column) -> Column:
     return _nfc(col)
 
 
-def canonical_label(col: Column, domain: Iterable[str], normalise_unicode: bool = False) -> Column:
+def trimmed(col: Column) -> Column:
+    """Text without white space at both ends."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
+def canonical_label(col: Column, domain: Iterable[str], normalise_unicode: bool = False, collapse: bool = True) -> Column:
     """Map a label onto its canonical spelling in domain, ignoring case and spacing.
 
+    With collapse=False only white space at both ends is ignored.
+
     Values outside the domain become null; use label_in_domain to tell them
     apart from stored nulls. The domain is a short literal list, so the lookup
     is a literal map expression.
     """
-    cleaned = squash_spaces(col)
+    cleaned = squash_spaces(col) if collapse else trimmed(col)
     if normalise_unicode:
         cleaned = nfc(cleaned)
     pairs = []

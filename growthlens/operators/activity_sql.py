@@ -221,10 +221,14 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   SELECT 'null_duration', null_duration FROM m)
 """
 
-_KYC = f"""
-ev AS (
-  SELECT user_key, check_id, event_ts, {_status("status", ("In Progress", "Verified", "Rejected"))} AS st
-  FROM kyc_checks),
+_CHECK_STATUS = """CASE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g'))
+  WHEN 'in progress' THEN 'In Progress' WHEN 'verified' THEN 'Verified' WHEN 'rejected' THEN 'Rejected' END"""
+
+
+def _kyc(status: str) -> str:
+    """Each user's current identity-check status, where status reads an event's label."""
+    return f"""
+ev AS (SELECT user_key, check_id, event_ts, {status} AS st FROM kyc_checks),
 kyc AS (
   SELECT user_key, arg_max(st, (event_ts, check_id)) AS kyc_status, max(event_ts) AS status_ts,
          arg_max(check_id, (event_ts, check_id)) AS check_id,
@@ -232,6 +236,9 @@ kyc AS (
   FROM ev WHERE st IS NOT NULL GROUP BY user_key)
 """
 
+
+_KYC = _kyc(_CHECK_STATUS)
+
 KYC_STATUS_CURRENT_SQL = f"""
 WITH {_KYC}
 SELECT user_key, kyc_status, status_ts, check_id, first_verified_ts FROM kyc
@@ -483,7 +490,7 @@ _CITY_CLEAN = (
 )
 
 BUILD_USER_SNAPSHOT_SQL = f"""
-WITH {_VALID}, {_KYC},
+WITH {_VALID}, {_kyc(_status("status", ("In Progress", "Verified", "Rejected")))},
 latest AS (
   SELECT * FROM user_profiles
   QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY updated_at DESC, signup_ts DESC NULLS LAST,
@@ -695,7 +702,7 @@ FROM curve GROUP BY m, ch, n, cac_inr ORDER BY 1, 2
 
 KYC_RECOVERY_BY_DOCUMENT_SQL = f"""
 WITH ev AS (
-  SELECT user_key, doc_type, event_ts, {_status("status", ("In Progress", "Verified", "Rejected"))} AS st FROM kyc_checks),
+  SELECT user_key, doc_type, event_ts, {_CHECK_STATUS} AS st FROM kyc_checks),
 pu AS (
   SELECT doc_type, user_key, min(event_ts) FILTER (WHERE st = 'Rejected') AS rj,
          max(event_ts) FILTER (WHERE st = 'Verified') AS vf

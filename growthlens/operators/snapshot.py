@@ -140,7 +140,7 @@ def build_snapshot(
         .groupBy("user_key")
         .agg(F.count(F.lit(1)).alias("session_count"), F.max("activity_date").alias("last_active_date"))
     )
-    kyc = identity.kyc_status_current(kyc_checks).select("user_key", "kyc_status")
+    kyc = identity.kyc_status_current(kyc_checks, collapse=True).select("user_key", "kyc_status")
     first = money.first_deposits(investments).select("user_key", "first_amount_inr")
     revenue = (
         money.successful(investments)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.operators import identity, money, profiles, referrals, sessions
+from growthlens.operators import campaigns, forecast, identity, money, profiles, referrals, sessions
 from growthlens.sources import tables
 
 
@@ -170,3 +170,11 @@ def engagement_by_version(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return sessions.weekly_cohort_retention(tables.user_profiles(spark, root), tables.app_sessions(spark, root))
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_performance(tables.user_profiles(spark, root), tables.kyc_checks(spark, root), tables.investments(spark, root))
+
+
+def ltv_forecast_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.ltv_forecast_by_cohort(_cohort_users_with_channel(spark, root), tables.investments(spark, root))

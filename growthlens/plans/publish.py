@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from growthlens.checkpoints import cut
 from growthlens.constants import AS_OF, CAC_WINDOW_MONTHS, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
 from growthlens.functions.dates import utc_date
-from growthlens.operators import kpis, profile, profiles, reports, sessions, snapshot
+from growthlens.operators import event_log, history, kpis, profile, profiles, reports, sessions, snapshot
 from growthlens.plans import storage
 from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
 from growthlens.sources import tables
@@ -144,6 +144,22 @@ def kpi_scorecard(spark: SparkSession, root: str, out: str | None = None, ref_da
     return spark.read.parquet(f"{base}/kpi_scorecard")
 
 
+def user_event_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every user's numbered events to out/user_event_log, replacing the previous log."""
+    path = f"{storage.output_root(spark, out, root)}/user_event_log"
+    names = ("user_profiles", "app_sessions", "kyc_checks", "investments", "referral_invites")
+    storage.write_table(event_log.user_event_log(*(tables.read_table(spark, root, n) for n in names)), path)
+    return spark.read.parquet(path)
+
+
+def kpi_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the month-end KPI table to out/kpi_history, replacing the previous one."""
+    path = f"{storage.output_root(spark, out, root)}/kpi_history"
+    names = ("user_profiles", "app_sessions", "kyc_checks", "investments")
+    storage.write_table(history.kpi_history(spark, *(tables.read_table(spark, root, n) for n in names)).coalesce(1), path)
+    return spark.read.parquet(path)
+
+
 def merge_current_profiles(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Upsert change records into the current-profile table at path."""
     table = VersionedTable(spark, path)
