@@ -123,11 +123,13 @@ def _shared_parts(nodes: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_shingles, part, length (of its list), above and whole (not with a shingle deleted).
     """
-    posted = nodes.select("doc_id", "n_shingles", "spare", F.explode("parts").alias("part"))
-    posted = posted.withColumns({"part": F.shiftrightunsigned("part", 3), "kind": F.col("part").bitwiseAND(7).cast("int")})
-    posted = posted.withColumns({"above": F.col("kind") >= ABOVE, "whole": F.col("kind").bitwiseAND(3) < DELETED})
+    # Only two numbers per posting travel to its list; what else is known of a set joins the few that have company.
+    posted = nodes.select("doc_id", F.explode("parts").alias("key")).repartition(F.shiftrightunsigned("key", 3))
+    posted = posted.select("doc_id", F.shiftrightunsigned("key", 3).alias("part"), F.col("key").bitwiseAND(7).cast("int").alias("kind"))
     company = Window.partitionBy("part")
+    posted = posted.withColumns({"above": F.col("kind") >= ABOVE, "whole": F.col("kind").bitwiseAND(3) < DELETED})
     lists = posted.withColumns({"length": F.count("*").over(company), "shows": F.max("whole").over(company) & ~F.min("above").over(company)}).where("length > 1 AND shows")
+    lists = cut(lists.drop("shows")).join(nodes.select("doc_id", "n_shingles", "spare"), "doc_id")
     units = F.when(F.col("kind").bitwiseAND(3) == WHOLE, 2).otherwise(1)
     dearest = Window.partitionBy("doc_id", "above").orderBy(F.desc("length"), "part", "kind").rowsBetween(Window.unboundedPreceding, 0)
     return lists.withColumn("left_out", F.sum(units).over(dearest)).where("left_out > spare").select("doc_id", "n_shingles", "part", "length", "above", "whole")

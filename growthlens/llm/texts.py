@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 _SEGMENT = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
