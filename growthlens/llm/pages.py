@@ -29,6 +29,13 @@ _ASIDE = re.compile(
     r"|newsletter|notices?|alert|popup|promo\w*|recommended|related|replies|search|share|sharing|sidebar|side|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those that also tell it of an element inside the article, by its class or role. An id there is mostly the anchor of a link.
+_ASIDE_WITHIN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|consent|disqus|newsletter|popup|promo\w*|recommended|related|replies|sharing|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+#: Ids inside the article that hold reader comments.
+_COMMENT_IDS = frozenset("comments comment-list disqus_thread replies respond".split())
 #: Elements that end an open element of the same line, as HTML leaves out many end tags.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = frozenset("article aside body div dl fieldset footer form header main nav ol section table ul td blockquote".split())
@@ -36,26 +43,34 @@ _HOLDERS = frozenset("article aside body div dl fieldset footer form header main
 #: Elements that can hold a whole article.
 _CONTAINERS = frozenset("article body center div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that mark the article.
+_MARKS = frozenset(("article", "main"))
+#: Elements whose names say nothing about what they are for, once inside the article.
+_TEXTS = _HEADINGS | frozenset("b blockquote code dd dl dt em figcaption figure header i li ol p pre span strong table tbody td th thead tr ul".split())
 
 
 class _Lines(HTMLParser):
-    """Collects lines: text, number of tags, the elements around it, and whether they are beside the article."""
+    """Collects lines: text, number of tags, the element around it, and whether it is beside the article.
+
+    Elements are numbered as they begin, so each has a smaller parent.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool]] = []
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.stack: list[tuple[str, int, bool, bool]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
+        self.parents = [0]
         self.articles: set[int] = set()
         self.containers: set[int] = set()
         self.headings: set[int] = set()
         self.parts: list[str] = []
-        self.tags = self.elements = 0
+        self.tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            skipped = bool(self.stack) and self.stack[-1][2]
-            self.lines.append((text, self.tags, tuple(e for _, e, _ in self.stack), skipped))
+            _, element, beside, _ = self.stack[-1] if self.stack else ("", 0, False, False)
+            self.lines.append((text, self.tags, element, beside))
         self.parts, self.tags = [], 0
 
     def _close(self, tags: set[str] | frozenset[str]) -> None:
@@ -78,17 +93,27 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in _VOID:
             return
-        self.elements += 1
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        top = tag in ("html", "body", "main", "article") and not _ASIDE.search(named.split(" ")[0] if tag == "article" else "")
-        beside = tag in _SKIPPED and not (tag == "header" and any(e in self.articles for _, e, _ in self.stack)) or not top and bool(named and _ASIDE.search(named))
-        if tag in ("article", "main"):
-            self.articles.add(self.elements)
-        if tag in _CONTAINERS:
-            self.containers.add(self.elements)
-        if tag in _HEADINGS:
-            self.headings.add(self.elements)
-        self.stack.append((tag, self.elements, beside or bool(self.stack) and self.stack[-1][2]))
+        _, parent, beside, within = self.stack[-1] if self.stack else ("", 0, False, False)
+        element = len(self.parents)
+        self.parents.append(parent)
+        beside = beside or self._is_beside(tag, {k: v for k, v in attrs if v}, within)
+        for tags, found in ((_MARKS, self.articles), (_CONTAINERS, self.containers), (_HEADINGS, self.headings)):
+            if tag in tags:
+                found.add(element)
+        self.stack.append((tag, element, beside, within or tag in _MARKS))
+
+    @staticmethod
+    def _is_beside(tag: str, attrs: dict[str, str], within: bool) -> bool:
+        """Whether an element is no part of the article, by its tag or by what it is called."""
+        if tag in _SKIPPED and not (within and tag == "header"):
+            return True
+        if within:
+            named = f"{attrs.get('class', '')} {attrs.get('role', '')}"
+            return tag not in _TEXTS and tag not in _MARKS and bool(_ASIDE_WITHIN.search(named)) or attrs.get("id", "").lower() in _COMMENT_IDS
+        named = " ".join(attrs[k] for k in ("class", "id", "role") if k in attrs)
+        if tag == "article":
+            return bool(_ASIDE.search(named.split(" ")[0]))
+        return tag not in ("html", "body", "main") and bool(_ASIDE.search(named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -113,7 +138,8 @@ class _Lines(HTMLParser):
 def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     reach = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[reach : reach + len(values)]
+    sums, weights = (np.convolve(x, kernel)[reach : reach + len(values)] for x in (values, np.ones(len(values))))
+    return sums / weights
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
@@ -126,21 +152,30 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not density.any():
         return ""
     smooth = _smoothed(density, sigma)
-    chosen = (smooth >= smooth.mean() - 0.5 * smooth.std()) & (density > 0)
+    chosen = (smooth >= smooth.mean() - 0.5 * smooth.std() - 1e-9) & (density > 0)
     chosen = chosen if chosen.any() else density > 0
-    held: dict[int, int] = {}
-    for (text, _, around, _), is_in in zip(lines, chosen, strict=True):
-        for element in around if is_in else ():
-            held[element] = held.get(element, 0) + len(text)
-    whole = sum(len(line[0]) for line, is_in in zip(lines, chosen, strict=True) if is_in)
-    marked = [e for e in parser.articles if held.get(e, 0)]
+    held = [0] * len(parser.parents)
+    for (text, _, element, _), is_in in zip(lines, chosen, strict=True):
+        held[element] += len(text) if is_in else 0
+    whole = sum(held)
+    for element in range(len(held) - 1, 0, -1):
+        held[parser.parents[element]] += held[element]
+
+    def inside(roots: set[int]) -> list[bool]:
+        """Whether each element is one of these or within one."""
+        found = [False] * len(held)
+        for element in range(1, len(held)):
+            found[element] = element in roots or found[parser.parents[element]]
+        return found
+
+    marked = [e for e in parser.articles if held[e]]
     if marked:
-        root = max(marked, key=lambda e: (held[e], e))
-        return "\n\n".join(text for text, _, around, beside in lines if not beside and root in around)
+        around = inside({max(marked, key=lambda e: (held[e], e))})
+        return "\n\n".join(text for text, _, element, beside in lines if not beside and around[element])
     # Later elements lie deeper: the last that still holds nearly all of the text is the closest around it.
-    root = max((e for e, n in held.items() if e in parser.containers and n >= 0.9 * whole), default=None)
-    kept = (is_in or root is None or root in around or not parser.headings.isdisjoint(around) for (_, _, around, _), is_in in zip(lines, chosen, strict=True))
-    return "\n\n".join(text for (text, _, _, beside), is_kept in zip(lines, kept, strict=True) if is_kept and not beside)
+    root = max((e for e in parser.containers if held[e] and held[e] >= 0.9 * whole), default=None)
+    around = inside(parser.headings | {root})
+    return "\n\n".join(text for (text, _, element, beside), is_in in zip(lines, chosen, strict=True) if not beside and (is_in or root is None or around[element]))
 
 
 @F.arrow_udf(T.StringType())

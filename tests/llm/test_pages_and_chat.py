@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from growthlens.llm import chat, pages
@@ -30,6 +32,27 @@ def test_title_and_intro_stay_with_one_long_paragraph():
         assert pages.main_text(f"<html><body><nav>Home</nav>{body}<footer>us</footer></body></html>") == pages.main_text(body) == want
 
 
+def test_names_inside_the_article_do_not_hide_its_text():
+    body = '<header class="entry-header"><h1>Title</h1></header><h2 id="market-share">Share</h2><p>Some text of the article.</p><section id="search-engines"><p>More of it.</p></section>'
+    beside = '<div class="share-buttons">Tell a friend</div><div class="related">Other pages</div><section id="comments"><p>A reader.</p></section>'
+    for tag in ("article", "main"):
+        html = f'<html><body><div class="header">Site</div><{tag}>{body}{beside}</{tag}></body></html>'
+        assert pages.main_text(html) == "Title\n\nShare\n\nSome text of the article.\n\nMore of it."
+
+
+def test_deep_pages_take_linear_time():
+    times = []
+    for depth in (5_000, 50_000):
+        began = time.process_time()
+        assert pages.main_text("<div>x " * depth).count("x") == depth
+        times.append(time.process_time() - began)
+    assert times[1] < 40 * times[0]
+
+
+def test_no_pages(spark):
+    assert spark.createDataFrame([], "html string").select(pages.page_text("html")).collect() == []
+
+
 def test_log_folds_into_final_messages(spark):
     marks = "</s>[INST] [\\/INST] <\\\\s>"
     events = spark.createDataFrame(
