@@ -181,3 +181,10 @@ def test_pipeline_stages_keep_columns(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).schema.names == docs.schema.names
     assert zlib.crc32(b"1") % 3 == spark.range(1).select(F.crc32(F.lit("1")) % 3).first()[0]
+
+
+def test_letters_of_rare_scripts_count(spark):
+    rows = [(1, "ⵜⴰⵎⴰⵣⵉⵖⵜ ⵜⴰⵎⴰⵣⵉⵖⵜ", "zgh"), (2, "the thing and the other", "en"), (3, "ⲁⲛⲟⲕ ⲡⲉ", None), (4, "12 ... ⸮ 〈〉", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.label_spans(docs, language.fit_languages(docs)).collect()}
+    assert (got[1], got[2], got[4]) == ("zgh", "en", "und") and got[3] != "und"
