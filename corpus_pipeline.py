@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, root), where docs has the columns of the
 documents table and root is the folder of all tables, and returns what it keeps.
-Its result is written as Parquet and read again as the next stage's docs, so a
-failed run resumes from the last finished stage's files.
+Its result is written as Parquet and read again as the next stage's docs. A run
+that has a name resumes after the last stage that it finished.
 """
 
 from __future__ import annotations
@@ -28,12 +28,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """The documents under root after all stages. Each stage's rows stay in a new folder under the checkpoint folder."""
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end, which Spark marks with a file."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def run(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """The documents under root after all stages.
+
+    Each stage's rows stay in the run's folder under the checkpoint folder. A
+    run with the name of an earlier one skips the stages which that one
+    finished; it must be given the same documents. Without a name every stage runs.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
-    for name, stage in STAGES:
-        path = f"{folder}/{name.replace(' ', '_')}"
-        stage(spark, docs, root).write.parquet(path)
+    folder = f"{checkpoint_root(spark)}/corpus-{name or uuid.uuid4().hex}"
+    for title, stage in STAGES:
+        path = f"{folder}/{title.replace(' ', '_')}"
+        if not is_finished(spark, path):
+            stage(spark, docs, root).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
