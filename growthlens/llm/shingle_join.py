@@ -35,7 +35,7 @@ from growthlens.llm.texts import Texts, distinct, map_texts, mixed, shingles
 #: Upper size of a band over its lower size.
 BAND = 1.5
 #: Segments that a band has beyond those it needs, and wide ones: one for so many needed.
-EXTRA, WIDE = 4, 32
+EXTRA, WIDE = 8, 48
 #: A list with more sets than this is compared in blocks, of so many shingles each, and not pair by pair.
 LONG, BLOCK = 64, 1 << 18
 #: Kinds of postings: a part of a plain segment, of a wide one, and one with a shingle deleted.
