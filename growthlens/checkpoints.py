@@ -33,12 +33,11 @@ def cut(df: DataFrame) -> DataFrame:
     """df materialised as a reliable checkpoint, with its lineage cut.
 
     Spark deletes shuffle files once the JVM has collected the plans that made
-    them. Asking for a collection here keeps the files of earlier steps from
-    filling the executors' disks during a long iterative job.
+    them. Asking for a collection before each checkpoint, when nothing holds the
+    previous step's plan any more, keeps the files of earlier steps from filling
+    the executors' disks during a long iterative job.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    done = df.checkpoint()
-    del df
     spark.sparkContext._jvm.System.gc()
-    return done
+    return df.checkpoint()
