@@ -11,6 +11,7 @@ is true.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ def cut(df: DataFrame) -> DataFrame:
     """df materialised as a reliable checkpoint, with its lineage cut.
 
     Spark deletes shuffle files once the JVM has collected the plans that made
-    them. Asking for a collection before each checkpoint, when nothing holds the
-    previous step's plan any more, keeps the files of earlier steps from filling
+    them. Asking for a collection before each checkpoint, first in Python, whose
+    objects hold those plans, keeps the files of earlier steps from filling
     the executors' disks during a long iterative job.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
     return df.checkpoint()
