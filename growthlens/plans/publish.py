@@ -20,7 +20,7 @@ from growthlens.plans import storage
 from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
 from growthlens.sources import tables
 from growthlens.sources.schemas import APP_USERS
-from growthlens.streaming.versions import VersionedTable
+from growthlens.streaming.versions import BucketedTable
 
 
 def read_users_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -162,9 +162,10 @@ def kpi_history(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def merge_current_profiles(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Upsert change records into the current-profile table at path."""
-    table = VersionedTable(spark, path)
-    table.append_version(profiles.merge_current_profiles(table.read(), updates))
-    return table.read()
+    table = BucketedTable(spark, path, "user_key")
+    table.merge(updates, profiles.merge_current_profiles)
+    found = table.read()
+    return profiles.current_profiles(updates) if found is None else found
 
 
 def current_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -175,9 +176,10 @@ def current_profiles(spark: SparkSession, root: str, out: str | None = None) ->
 
 def merge_profile_history(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Merge change records into the history table at path."""
-    table = VersionedTable(spark, path)
-    table.append_version(profiles.merge_profile_history(table.read(), updates))
-    return table.read()
+    table = BucketedTable(spark, path, "user_key")
+    table.merge(updates, profiles.merge_profile_history)
+    found = table.read()
+    return profiles.profile_history(updates) if found is None else found
 
 
 def profile_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -277,8 +279,8 @@ def refresh_activity_tables(spark: SparkSession, root: str, out: str | None = No
     clean_path = f"{base}/sessions_valid"
     valid = sessions.valid_sessions(tables.app_sessions(spark, root), end=AS_OF)
     month = F.date_format(utc_date(F.col("started_at")), "yyyy-MM")
-    # One file per month and 16th of its sessions, however many tasks read the log.
-    dealt = valid.withColumn("activity_month", month).repartition("activity_month", F.pmod(F.xxhash64("session_id"), F.lit(16)))
+    # Small months share tasks, and a large one is split among as many as its size needs.
+    dealt = valid.withColumn("activity_month", month).hint("rebalance", "activity_month")
     dealt.write.mode("overwrite").partitionBy("activity_month").parquet(clean_path)
     clean = spark.read.parquet(clean_path).drop("activity_month")
     written = []

@@ -24,7 +24,7 @@ from growthlens.functions.exact import cents, cents_to_amount
 from growthlens.operators import identity, money, sessions
 from growthlens.plans import storage
 from growthlens.streaming.sources import stream_table
-from growthlens.streaming.versions import VersionedTable
+from growthlens.streaming.versions import BucketedTable, VersionedTable
 
 THREE_DAYS_MICROS = 3 * 86_400 * 1_000_000
 
@@ -37,13 +37,6 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the batch rows whose keys are not yet in the table at path."""
-    existing = storage.read_if_exists(spark, path)
-    fresh = batch if existing is None else batch.join(existing.select(*keys), keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
-
-
 def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """The batch's sessions whose ids are not in the table at path, with their UTC day.
 
@@ -63,7 +56,8 @@ def days_of(batch: DataFrame) -> list[_dt.date]:
 
 
 def append_by_day(rows: DataFrame, path: str) -> None:
-    rows.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+    """Append rows to the table partitioned by day. Small days share tasks, and a large one is split among several."""
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str], combine) -> None:
@@ -106,13 +100,13 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
 def kyc_status_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep out/kyc_status_current up to date from the identity-check event stream."""
     base = f"{storage.output_root(spark, out, root)}/kyc_status_stream"
-    table = VersionedTable(spark, f"{base}/kyc_status_current")
+    table = BucketedTable(spark, f"{base}/kyc_status_current", "user_key")
 
     def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
         return new if old is None else identity.merge_kyc_status(old, new)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, identity.kyc_status_current(batch), batch_id, ["user_key"], combine)
+        table.merge(cut(identity.kyc_status_current(batch)), combine, batch_id)
 
     _run(stream_table(spark, root, "kyc_checks"), handle, f"{base}/_checkpoint")
     result = table.read()
@@ -157,23 +151,32 @@ def streaming_daily_active_users(
 
 
 def streaming_investment_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-user savings and fee totals from the money-movement stream, each transaction counted once."""
+    """Per-user savings and fee totals from the money-movement stream, each transaction counted once.
+
+    Transactions and totals are stored by user, so a batch reads and writes only what its users' buckets hold.
+    """
     base = f"{storage.output_root(spark, out, root)}/investment_totals"
-    txn_path = f"{base}/successful_transactions"
-    totals = VersionedTable(spark, f"{base}/user_totals")
+    stored = BucketedTable(spark, f"{base}/successful_transactions", "user_key")
+    totals = BucketedTable(spark, f"{base}/user_totals", "user_key")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = cut(money.successful(batch).select("txn_id", "user_key", "txn_ts", "amount_inr", "fee_inr"))
-        insert_new_keys(spark, ok, txn_path, ["txn_id"])
-        touched = ok.select("user_key").distinct()
-        stored = spark.read.parquet(txn_path).join(touched, "user_key", "left_semi")
-        fresh = stored.groupBy("user_key").agg(
+    def with_new(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else old.unionByName(new).distinct()
+
+    def summed(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        fresh = new.groupBy("user_key").agg(
             F.count(F.lit(1)).alias("successful_txns"),
             F.sum(cents(F.col("amount_inr"))).alias("_saved_cents"),
             F.sum(cents(F.col("fee_inr"))).alias("_fee_cents"),
             F.max("txn_ts").alias("last_txn_ts"),
         )
-        upsert(totals, fresh, batch_id, ["user_key"], lambda old, new: new)
+        return fresh if old is None else old.join(fresh, "user_key", "left_anti").unionByName(fresh)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ok = cut(money.successful(batch).select("txn_id", "user_key", "txn_ts", "amount_inr", "fee_inr"))
+        stored.merge(ok, with_new, batch_id)
+        touched = stored.read(batch_id + 1, {r[0] for r in ok.select(stored.bucket).distinct().collect()})
+        if touched is not None:
+            totals.merge(touched.join(ok.select("user_key").distinct(), "user_key", "left_semi"), summed, batch_id)
 
     _run(stream_table(spark, root, "investments"), handle, f"{base}/_checkpoint")
     t = totals.read()

@@ -10,7 +10,10 @@ two newer ones exist; versions from earlier runs are left alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -51,3 +54,51 @@ class VersionedTable:
         for old in [v for v in self._made if v < version - 1]:
             self._fs.delete(self._Path(f"{self.path}/v={old}"), True)
             self._made.remove(old)
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table dealt by a hash of its key, of which a merge reads and writes only the buckets it touches.
+
+    Version N holds the buckets that micro-batch N touched. The table is each
+    bucket's newest version. Of the versions that one run makes of a bucket, the
+    last two are kept; what earlier runs left stays. buckets must stay the same for the life of a table:
+    the more there are, the less a small batch rewrites.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64) -> None:
+        super().__init__(spark, path)
+        self._made_of: dict[int, list[int]] = {}
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def places(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each bucket's newest committed version."""
+        found = {}
+        for version in self.committed():
+            if before is None or version < before:
+                for status in self._fs.listStatus(self._Path(f"{self.path}/v={version}")):
+                    name = status.getPath().getName()
+                    if name.startswith("_key_bucket="):
+                        found[int(name.split("=")[1])] = f"{self.path}/v={version}/{name}"
+        return found
+
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The table, or only some of its buckets; None if there is nothing of them."""
+        paths = [p for b, p in self.places(before).items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], version: int | None = None) -> None:
+        """Write a version in which combine(stored rows, updates) replaces every bucket with a key in updates.
+
+        Large buckets are written by several tasks. A replayed version starts from the same base.
+        """
+        version = max(self.committed(), default=-1) + 1 if version is None else version
+        touched = {r[0] for r in updates.select(self.bucket).distinct().collect()}
+        if not touched:
+            return
+        rows = combine(self.read(version, touched), updates).withColumn("_key_bucket", self.bucket)
+        rows.hint("rebalance", "_key_bucket").write.mode("overwrite").partitionBy("_key_bucket").parquet(f"{self.path}/v={version}")
+        for bucket in touched:
+            made = self._made_of.setdefault(bucket, [])
+            made += [version] if version not in made else []
+            while len(made) > 2:
+                self._fs.delete(self._Path(f"{self.path}/v={made.pop(0)}/_key_bucket={bucket}"), True)
