@@ -27,16 +27,13 @@ def kyc_distribution(u: DataFrame) -> DataFrame:
 SEGMENT_DIMENSIONS = ("signup_month_of_year", "acquisition_channel", "device", "city", "age_group")
 
 
-def segment_mix(u: DataFrame) -> DataFrame:
-    """Users and share per value of five dimensions, one scan through grouping sets."""
-    base = u.select(
-        F.month("signup_date").cast("string").alias("signup_month_of_year"),
-        "acquisition_channel",
-        "device",
-        "city",
-        "age_group",
-    )
-    dims = SEGMENT_DIMENSIONS
+def segment_mix(u: DataFrame, dims: tuple[str, ...] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """Users and share per value of each dimension, one scan through grouping sets.
+
+    A dimension is a column of the snapshot, or signup_month_of_year.
+    """
+    derived = {"signup_month_of_year": F.month("signup_date")}
+    base = u.select(*((derived[d] if d in derived else F.col(d)).cast("string").alias(d) for d in dims))
     grouped = base.groupingSets([[d] for d in dims], *dims).agg(
         F.grouping_id().alias("_gid"), rows().alias("users")
     )

@@ -143,20 +143,27 @@ def channel_breakdown(u: DataFrame) -> DataFrame:
     ).orderBy(F.desc("conversion_pct"), F.asc("acquisition_channel"))
 
 
-def churn_by_segment(u: DataFrame, dims: tuple[str, ...] = ("acquisition_channel", "device")) -> DataFrame:
-    """Churn rate per value of each dimension, the breakdowns side by side from one scan."""
-    grouped = u.groupingSets([[d] for d in dims], *dims).agg(
+def churn_by_segment(u: DataFrame, dims: tuple[str | tuple[str, ...], ...] = ("acquisition_channel", "device")) -> DataFrame:
+    """Churn rate per value of each dimension, the breakdowns side by side from one scan.
+
+    A tuple of columns is one crossed dimension: its names and its values are
+    joined by " x ", a null value being "none".
+    """
+    sets = [(d,) if isinstance(d, str) else tuple(d) for d in dims]
+    columns = list(dict.fromkeys(c for s in sets for c in s))
+    grouped = u.groupingSets([list(s) for s in sets], *columns).agg(
         F.grouping_id().alias("_gid"),
         rows().alias("users"),
         count_where(is_churned()).alias("_churned"),
     )
-    n = len(dims)
     dimension = F.lit(None).cast("string")
     segment = F.lit(None).cast("string")
-    for i, d in enumerate(dims):
-        gid = (2**n - 1) ^ (1 << (n - 1 - i))
-        dimension = F.when(F.col("_gid") == gid, F.lit(d)).otherwise(dimension)
-        segment = F.when(F.col("_gid") == gid, F.col(d).cast("string")).otherwise(segment)
+    for s in sets:
+        # A column that a grouping set leaves out sets its bit, the first column the highest.
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s)
+        value = F.col(s[0]).cast("string") if len(s) == 1 else F.concat_ws(" x ", *(F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in s))
+        dimension = F.when(F.col("_gid") == gid, F.lit(" x ".join(s))).otherwise(dimension)
+        segment = F.when(F.col("_gid") == gid, value).otherwise(segment)
     return grouped.select(
         dimension.alias("dimension"),
         segment.alias("segment"),

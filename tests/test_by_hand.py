@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.functions.exact import ratio_round_wide
-from growthlens.operators import identity, models, money, sessions, snapshot
+from growthlens.operators import identity, models, money, profile, reports, sessions, snapshot
 from growthlens.plans import publish
 from growthlens.sources.schemas import SCHEMAS
 from growthlens.streaming import jobs
@@ -130,3 +130,14 @@ def test_transactions_count_once(spark):
     got = money.monthly_revenue_by_channel(log, channels).first().asDict()
     assert money.successful(log).count() == 2
     assert (got["revenue_month"], got["acquisition_channel"], got["fee_revenue"]) == ("2026-01", "Organic", 1.5)
+
+
+def test_churn_by_crossed_segments_and_chosen_mix(spark):
+    made = [("Organic", "iOS", "Churned", "18-24"), ("Organic", "iOS", "Active", "18-24"), ("Organic", None, "Churned", "45+"), ("Referral", "iOS", "Active", None)]
+    users = spark.createDataFrame(made, "acquisition_channel string, device string, churn_status string, age_group string")
+    got = [tuple(r) for r in reports.churn_by_segment(users, (("acquisition_channel", "device"), "device")).collect()]
+    assert got == [
+        ("acquisition_channel x device", "Organic x iOS", 2, 50.0), ("acquisition_channel x device", "Organic x none", 1, 100.0),
+        ("acquisition_channel x device", "Referral x iOS", 1, 0.0), ("device", None, 1, 100.0), ("device", "iOS", 3, 33.33),
+    ]
+    assert [tuple(r)[:3] for r in profile.segment_mix(users, ("age_group",)).collect()] == [("age_group", "18-24", 2), ("age_group", "45+", 1)]
