@@ -133,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, le
 
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     common = rows.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= least_texts)
-    features = np.unique(common.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
+    features = np.unique(common.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, len(features)), np.int64)
@@ -145,9 +145,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, le
             at = np.flatnonzero(sums[k])
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.full(len(at), k)), pa.array(sums[k][at])], names=["feature", "toxic", "n"])
 
-    table = rows.mapInArrow(evidence, "feature long, toxic long, n long").groupBy("feature", "toxic").agg(F.sum("n").alias("n")).toPandas()
+    table = rows.mapInArrow(evidence, "feature long, toxic long, n long").groupBy("feature", "toxic").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros((2, len(features)))
-    n[table["toxic"], table["feature"]] = table["n"]
+    n[table["toxic"].to_numpy(), table["feature"].to_numpy()] = table["n"].to_numpy()
     totals = np.maximum(np.bincount(toxic, minlength=2)[:, None], n.max(1, initial=0, keepdims=True)) + 1.0
     n += 0.5
     odds = np.log(n[1] / (totals[1] - n[1])) - np.log(n[0] / (totals[0] - n[0]))
@@ -158,8 +158,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, le
             text, feature = _occurring(texts, features)
             yield pa.RecordBatch.from_arrays([pa.array(row[text]), pa.array(feature)], names=["row", "feature"])
 
-    pairs = rows.mapInArrow(design, "row long, feature long").distinct().toPandas()
-    return ToxicityModel(features, *fit_weights(pairs["row"].to_numpy(np.int64), pairs["feature"].to_numpy(np.int64), toxic, features))
+    pairs = rows.mapInArrow(design, "row long, feature long").distinct().toArrow()
+    return ToxicityModel(features, *fit_weights(pairs["row"].to_numpy(), pairs["feature"].to_numpy(), toxic, features))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
