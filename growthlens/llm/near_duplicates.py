@@ -90,7 +90,7 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def least_agreement(coordinates: int, percent: int) -> int:
-    """Coordinates on which a pair of the least similarity agrees, but for about ten cases in a million."""
+    """Coordinates on which a pair of the least similarity agrees, but for about one case in a million."""
     expected = coordinates * percent / 100
     return max(1, math.floor(expected - 5 * math.sqrt(expected * (1 - percent / 100))))
 
