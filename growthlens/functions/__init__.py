@@ -1,41 +1 @@
 """Column-level helpers: exact rounding, label cleaning and UTC calendar maths."""
-
-from growthlens.functions.dates import (
-    lit_date,
-    month_start,
-    months_between_starts,
-    seconds_between,
-    utc_date,
-    week_monday,
-    year_month,
-)
-from growthlens.functions.exact import (
-    cents,
-    cents_mean,
-    cents_to_amount,
-    decimal_round,
-    pct,
-    ratio_round,
-)
-from growthlens.functions.labels import canonical_label, city_key, clean_city, nfc, squash_spaces
-
-__all__ = [
-    "canonical_label",
-    "cents",
-    "cents_mean",
-    "cents_to_amount",
-    "city_key",
-    "clean_city",
-    "decimal_round",
-    "lit_date",
-    "month_start",
-    "months_between_starts",
-    "nfc",
-    "pct",
-    "ratio_round",
-    "seconds_between",
-    "squash_spaces",
-    "utc_date",
-    "week_monday",
-    "year_month",
-]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.operators import campaigns, forecast, identity, money, profiles, referrals, sessions
+from growthlens.operators import campaigns, drivers, forecast, habits, identity, money, profiles, referrals, referrer_value, sessions, stalled
 from growthlens.sources import tables
 
 
@@ -178,3 +178,22 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def ltv_forecast_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return forecast.ltv_forecast_by_cohort(_cohort_users_with_channel(spark, root), tables.investments(spark, root))
+
+
+def conversion_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.conversion_change_drivers(_cohort_users_with_channel(spark, root), tables.investments(spark, root))
+
+
+def referrer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """What each referrer's invitations brought in, directly and through later generations."""
+    return referrer_value.referrer_value(referral_chain_depth(spark, root), tables.investments(spark, root))
+
+
+def saving_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return habits.saving_streaks(tables.investments(spark, root))
+
+
+def stalled_users_table(spark: SparkSession, root: str) -> DataFrame:
+    """The users who have not invested yet, unwritten."""
+    names = ("kyc_checks", "investments", "app_sessions")
+    return stalled.stalled_users(_cohort_users_with_channel(spark, root), *(tables.read_table(spark, root, n) for n in names))

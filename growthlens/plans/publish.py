@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from growthlens.checkpoints import cut
 from growthlens.constants import AS_OF, CAC_WINDOW_MONTHS, CSV_HEADER, REF_DATE, SNAPSHOT_COLUMNS
 from growthlens.functions.dates import utc_date
-from growthlens.operators import event_log, history, kpis, profile, profiles, reports, sessions, snapshot
-from growthlens.plans import storage
+from growthlens.operators import event_log, history, kpis, lifespans, profile, profiles, reports, sessions, snapshot
+from growthlens.plans import activity_jobs, storage
 from growthlens.plans.snapshot_jobs import STANDARD_FILTERS
 from growthlens.sources import tables
 from growthlens.sources.schemas import APP_USERS
@@ -65,6 +65,11 @@ def clean_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.clean_users_export(tables.app_users(spark, root))[0]
 
 
+def lifespan_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """How long each channel's users stay, from the clean snapshot."""
+    return lifespans.lifespan_by_channel(clean_snapshot(spark, root))
+
+
 def build_user_snapshot(
     spark: SparkSession, root: str, out: str | None = None, as_of: _dt.date = AS_OF
 ) -> DataFrame:
@@ -160,6 +165,13 @@ def kpi_history(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(path)
 
 
+def stalled_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the users who have not invested yet to out/stalled_users, replacing the previous list."""
+    path = f"{storage.output_root(spark, out, root)}/stalled_users"
+    storage.write_table(activity_jobs.stalled_users_table(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def merge_current_profiles(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Upsert change records into the current-profile table at path."""
     table = BucketedTable(spark, path, "user_key")
