@@ -292,6 +292,6 @@ def score_texts(docs: DataFrame, model: WordModel, keep: list[str] | None = None
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The pseudo-likelihood of every document under a network trained on all of them."""
+    """The pseudo-likelihood of every document under a network trained on all of them; the score per word comes first."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return score_texts(docs, fit_network(docs), ["doc_id"])
+    return score_texts(docs, fit_network(docs), ["doc_id"]).select("doc_id", "word_log_likelihood", "log_likelihood", "n_words")
