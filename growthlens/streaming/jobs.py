@@ -37,17 +37,22 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """The batch's sessions whose ids are not in the table at path, with their UTC day.
+def with_session_day(batch: DataFrame) -> DataFrame:
+    """A batch's sessions with their UTC day, checkpointed, as several steps read them."""
+    return cut(batch.withColumn("day", utc_date(F.col("started_at"))))
 
-    Copies of a session share started_at, and the table is partitioned by its
+
+def unseen(spark: SparkSession, batch: DataFrame, *paths: str) -> DataFrame:
+    """The rows of with_session_day whose session ids are in none of the tables at paths.
+
+    Copies of a session share started_at, and the tables are partitioned by its
     day, so only the days in the batch are read.
     """
-    batch = cut(batch.withColumn("day", utc_date(F.col("started_at"))))
-    existing = storage.read_if_exists(spark, path)
-    if existing is None:
-        return batch
-    return batch.join(existing.filter(F.col("day").isin(days_of(batch))).select("session_id"), "session_id", "left_anti")
+    stored = [table for table in (storage.read_if_exists(spark, path) for path in paths) if table is not None]
+    days = days_of(batch) if stored else []
+    for table in stored:
+        batch = batch.join(table.filter(F.col("day").isin(days)).select("session_id"), "session_id", "left_anti")
+    return batch
 
 
 def days_of(batch: DataFrame) -> list[_dt.date]:
@@ -87,7 +92,7 @@ def ingest_sessions(spark: SparkSession, root: str, out: str | None = None, star
     clean_path, bad_path = f"{base}/sessions", f"{base}/sessions_quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = cut(unseen(spark, unseen(spark, sessions.earliest_deliveries(batch), clean_path), bad_path))
+        first = unseen(spark, with_session_day(sessions.earliest_deliveries(batch)), clean_path, bad_path)
         bad = first.filter(sessions.impossible_clock(start))
         good = first.filter(~sessions.impossible_clock(start))
         append_by_day(bad, bad_path)
@@ -132,10 +137,10 @@ def streaming_daily_active_users(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lag = F.unix_micros("ingested_at") - F.unix_micros("started_at")
         counts = ~sessions.impossible_clock(start) & (lag <= THREE_DAYS_MICROS) & (utc_date(F.col("started_at")) <= F.lit(end))
-        first = sessions.earliest_deliveries(batch, ("user_key",)).withColumn("day", utc_date(F.col("started_at")))
+        first = with_session_day(sessions.earliest_deliveries(batch, ("user_key",)))
         # All days of the batch count anew, also those whose sessions a stopped attempt has stored already.
         touched = days_of(first.filter(counts))
-        append_by_day(unseen(spark, first.drop("day"), seen_path), seen_path)
+        append_by_day(unseen(spark, first, seen_path), seen_path)
         valid = spark.read.parquet(seen_path).filter(F.col("day").isin(touched) & counts).withColumnRenamed("day", "activity_date")
         recount = (
             valid.groupBy("activity_date")
