@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,55 +29,68 @@ from growthlens.llm.texts import Texts, blocks
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-_KNOWN_WORDS = 1_000_000
+_KEPT_IDS = 8
+_WORDS_AT_ONCE = 4096
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordTokens:
-    """Token ids of words, each encoded once. For tokenizers that drop white space, so that words are independent.
+    """Token ids of words. For tokenizers that drop white space, so that words are independent.
 
-    At _KNOWN_WORDS words it forgets what it knows and starts anew.
+    Words met lately are not encoded again. Each has one place in a table of
+    fixed size, by its hash, where the next word with that place replaces it, so
+    memory does not grow with the vocabulary. Words of more than _KEPT_IDS ids
+    are encoded anew in every block.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, places: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids, self.used = np.empty(1 << 20, np.uint32), 0
-        self.begins, self.lengths = (np.zeros(_KNOWN_WORDS, np.int64) for _ in range(2))
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        first, ends = len(self.slots), self.used + np.cumsum(lengths)
-        self.slots.update(zip(hashes, range(first, first + len(hashes)), strict=True))
-        while len(ends) and ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while len(self.slots) > len(self.begins):
-            self.begins, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begins, self.lengths))
-        self.begins[first : len(self.slots)], self.lengths[first : len(self.slots)] = ends - lengths, lengths
-        self.ids[self.used : self.used + lengths.sum()] = np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())
-        self.used += int(lengths.sum())
+        self.hashes, self.lengths = np.zeros(places, np.uint64), np.zeros(places, np.uint8)
+        self.hashes[0] = 1  # an empty place holds a hash that belongs elsewhere
+        self.ids = np.zeros((places, _KEPT_IDS), np.uint32)
+
+    def _encoded_words(self, words: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for some in batched(words, _WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, lengths[-1].sum()))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _keep(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        begins, short = np.cumsum(lengths) - lengths, lengths <= _KEPT_IDS
+        hashes, begins, lengths = hashes[short], begins[short], lengths[short]
+        places = hashes % np.uint64(len(self.hashes))
+        self.hashes[places] = hashes
+        last = self.hashes[places] == hashes  # of the new words with the same place
+        places, begins, lengths = places[last], begins[last], lengths[last]
+        self.lengths[places] = lengths
+        for k in range(_KEPT_IDS):
+            longer = lengths > k
+            self.ids[places[longer], k] = ids[begins[longer] + k]
 
     def encoded(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end of document behind it, and the bounds of the texts in them."""
         hashes, place, codes = texts.vocabulary()
-        hashes = hashes.tolist()
-        if len(self.slots) + len(hashes) > _KNOWN_WORDS:
-            self._clear()
-        new = [i for i, h in enumerate(hashes) if h not in self.slots]
-        spans = zip(texts.starts[place[new]].tolist(), texts.ends[place[new]].tolist(), strict=True)
-        raw = texts.data.tobytes()
-        self._learn([hashes[i] for i in new], [raw[a:b].decode() for a, b in spans])
-        slots = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[codes]
-        lengths = self.lengths[slots]
+        places = hashes % np.uint64(len(self.hashes))
+        new = self.hashes[places] != hashes
+        raw, spans = texts.data.tobytes(), zip(texts.starts[place[new]].tolist(), texts.ends[place[new]].tolist(), strict=True)
+        new_ids, new_lengths = self._encoded_words(raw[a:b].decode() for a, b in spans)
+        lengths = self.lengths[places].astype(np.int64)
+        known = self.ids[places[~new]][np.arange(_KEPT_IDS) < lengths[~new, None]]
+        lengths[new] = new_lengths
+        of_new = np.repeat(new, lengths)
+        by_word = np.empty(len(of_new), np.uint32)
+        by_word[of_new], by_word[~of_new] = new_ids, known
+        self._keep(hashes[new], new_ids, new_lengths)
+
+        begins, lengths = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.begins[slots] - ends[:-1], lengths)
+        at = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)
         bounds = ends[texts.firsts]
-        ids = np.insert(self.ids[at], bounds[1:], END_OF_DOCUMENT)
+        ids = np.insert(by_word[at], bounds[1:], END_OF_DOCUMENT)
         return ids, bounds + np.arange(len(bounds))
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from growthlens.llm import language, mixing, near_duplicates, packing, pseudo_likelihood, quality, sketches, toxicity
+from growthlens.llm.texts import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"en": "the and ing er th on wh ly".split(), "de": "sch ung ich ein ver keit pf der".split(), "el": "και του ση μα λο πα να ρι".split()}
@@ -75,6 +79,27 @@ def test_packing_is_a_round_trip(docs, texts):
     assert all(n == 256 or n < 256 and n & (n - 1) == 0 for n in filled)
 
 
+def test_word_tokens_take_the_same_memory_for_any_vocabulary():
+    tokens = packing.WordTokens(packing.tokenizer_file())
+    held = []
+    tracemalloc.start()
+    for k in range(4):  # made-up words, none of them twice
+        tokens.encoded(Texts(pa.array([" ".join(f"w{i}" for i in range(k * 20_000, (k + 1) * 20_000))])))
+        held.append(tracemalloc.get_traced_memory()[0])
+    tracemalloc.stop()
+    assert held[-1] - held[0] < 1 << 20
+
+
+def test_word_tokens_when_words_displace_each_other(texts):
+    path = packing.tokenizer_file()
+    tokenizer, tokens = Tokenizer.from_file(path), packing.WordTokens(path, places=16)
+    texts = [*texts, "made-up_word." * 40]
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    for _ in range(2):
+        ids, bounds = tokens.encoded(Texts(pa.array(texts)))
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == want
+
+
 def test_mix_meets_its_targets(docs):
     sized = docs.select("doc_id", "source", mixing.document_size().alias("size"))
     rows = mixing.with_copies(sized, mixing.plan_mix(sized, mixing.repeating_weights(sized))).toPandas()
