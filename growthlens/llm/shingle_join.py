@@ -49,12 +49,21 @@ def difference(a: int, b: int, percent: int) -> int:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
-def band_of(size: int) -> tuple[int, int, int]:
-    """Number, least and greatest size of the band of a set."""
-    number, low = 0, 1
-    while (top := max(low + 1, int(low * BAND))) <= size:
-        number, low = number + 1, top
-    return number, low, top - 1
+def _band_edges() -> np.ndarray:
+    """The least set size of every band."""
+    edges = [1]
+    while edges[-1] < 1 << 40:
+        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND)))
+    return np.array(edges)
+
+
+_EDGES = _band_edges()
+
+
+def band_of(size: int | np.ndarray) -> tuple[int | np.ndarray, int | np.ndarray, int | np.ndarray]:
+    """Number, least and greatest size of the band of a set, or of each of many."""
+    number = np.maximum(np.searchsorted(_EDGES, size, "right") - 1, 0)
+    return number, _EDGES[number], _EDGES[number + 1] - 1
 
 
 def allocation(top: int, percent: int) -> tuple[int, int]:
@@ -63,32 +72,48 @@ def allocation(top: int, percent: int) -> tuple[int, int]:
     return needed // EXTRA, 1 + needed // WIDE
 
 
-def parts(values: np.ndarray, percent: int) -> np.ndarray:
-    """The postings of one set of ascending hashes: a key each, whose last three bits are the kind."""
-    size, found = len(values), [np.zeros(0, np.uint64)]
-    if not size:
-        return found[0]
+def parts(values: np.ndarray, percent: int, bounds: np.ndarray | None = None) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+    """The postings of one set of ascending hashes: a key each, whose last three bits are the kind.
+
+    With bounds, values holds many sets, each from one bound to the next. Their
+    keys come set by set, together with the bounds between them.
+    """
+    limits = np.array([0, len(values)]) if bounds is None else bounds
+    size = np.diff(limits)
     number, _, top = band_of(size)
     partner = 100 * size // percent
-    sums = np.zeros(size + 1, np.uint64)
+    sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(mixed(values), out=sums[1:])
+    keys, owners = [], []
     for above, ceiling in enumerate((top, band_of(top + 1)[2])):
-        apart = difference(size, min(partner, ceiling), percent)
-        if not apart or (above and partner <= top):
-            continue
+        apart = difference(size, np.minimum(partner, ceiling), percent)
         extra, wide = allocation(ceiling, percent)
         segments = difference(ceiling, ceiling, percent) + 1 + extra
-        n = min(apart + 1 + extra, segments)
-        ends = np.searchsorted(values, np.arange(n, dtype=np.uint64) * np.uint64(2**64 // segments))
-        ends = np.append(ends, np.searchsorted(values, np.uint64(n * (2**64 // segments))) if n < segments else size)
-        whole = np.diff(sums[ends])
-        salt = mixed(np.arange(n, dtype=np.uint64) + np.uint64((number + above + 1) << 32))
-        keys = mixed(whole + salt) & np.uint64(2**64 - 8)
-        keys[:wide] |= np.uint64(WHOLE)
-        inside = np.repeat(np.arange(wide), np.diff(ends[: wide + 1]))
-        less = mixed(whole[inside] - mixed(values[: ends[wide]]) + salt[inside]) & np.uint64(2**64 - 8)
-        found.append(np.concatenate([keys, less | np.uint64(DELETED)]) | np.uint64(ABOVE * above))
-    return np.concatenate(found)
+        n = np.where((apart > 0) & ((partner > top) | (above == 0)), np.minimum(apart + 1 + extra, segments), 0)
+
+        # n segments have n + 1 edges. The segments are of one width, so the few hashes that division leaves over at the top are in none.
+        first = np.append(0, np.cumsum(n + 1))
+        owner = np.arange(len(size)).repeat(n + 1)
+        at = np.arange(len(owner)) - first[owner]
+        cuts = at.astype(np.uint64) * (np.uint64(2**64 - 1) // segments.astype(np.uint64))[owner]
+        edges = np.concatenate([a + np.searchsorted(values[a:b], cuts[i:j]) for a, b, i, j in zip(limits[:-1], limits[1:], first[:-1], first[1:], strict=True)])
+        begins = np.flatnonzero(at < n[owner])
+        start, end, owner, at = edges[begins], edges[begins + 1], owner[begins], at[begins]
+
+        whole = sums[end] - sums[start]
+        salt = mixed((at + ((number + above + 1) << 32)[owner]).astype(np.uint64))
+        is_wide = at < wide[owner]
+        length = np.where(is_wide, end - start, 0)
+        inside = np.arange(len(at)).repeat(length)
+        deleted = values[np.arange(len(inside)) + (start - np.cumsum(length) + length)[inside]]
+        less = mixed(whole[inside] - mixed(deleted) + salt[inside])
+        kinds = np.append(np.where(is_wide, WHOLE, PLAIN), np.full(len(less), DELETED)) + ABOVE * above
+        keys.append(np.append(mixed(whole + salt), less) & np.uint64(2**64 - 8) | kinds.astype(np.uint64))
+        owners += [owner, owner[inside]]
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    if bounds is None:
+        return keys
+    return keys[np.argsort(owners, kind="stable")], np.append(0, np.cumsum(np.bincount(owners, minlength=len(size))))
 
 
 def _sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -96,23 +121,28 @@ def _sets(texts: Texts, width: int) -> list[np.ndarray]:
     return [distinct(shingles(words[a:b], width)) for a, b in zip(texts.firsts[:-1], texts.firsts[1:], strict=True)]
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)))
+def _joined(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays in one, and the bounds between them."""
+    return np.concatenate([np.zeros(0, np.uint64), *arrays]), np.append(0, np.cumsum([len(a) for a in arrays], dtype=np.int64))
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def _posted(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: doc_id, n_shingles, two hashes of the whole set, how many units it may leave out, and its postings."""
 
     def compute(texts: Texts) -> dict:
-        sets = _sets(texts, width)
-        sums = [np.array([h(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for h in (lambda s: s, mixed)]
+        values, bounds = _joined(_sets(texts, width))
+        size = np.diff(bounds)
+        sums = [np.diff(np.append(np.uint64(0), np.cumsum(v))[bounds]).view(np.int64) for v in (values, mixed(values))]
         return {
-            "n_shingles": np.array([len(s) for s in sets], np.int64),
+            "n_shingles": size,
             "set_hash": sums[0],
             "set_hash_2": sums[1],
-            "spare": np.array([sum(allocation(band_of(len(s))[2], percent)) // 2 for s in sets], np.int32),
-            "parts": _lists([parts(s, percent) for s in sets]),
+            "spare": (sum(allocation(band_of(size)[2], percent)) // 2).astype(np.int32),
+            "parts": _lists(*parts(values, percent, bounds)),
         }
 
     return map_texts(docs, compute, "n_shingles long, set_hash long, set_hash_2 long, spare int, parts array<long>", ["doc_id"])
@@ -149,9 +179,9 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
         sets = _sets(texts, width)
         tops = [band_of(len(s))[2] for s in sets]
         return {
-            "shingles": _lists(sets),
-            "own_bits": _lists([bitmap(s, t) for s, t in zip(sets, tops, strict=True)]),
-            "above_bits": _lists([bitmap(s, band_of(t + 1)[2]) for s, t in zip(sets, tops, strict=True)]),
+            "shingles": _lists(*_joined(sets)),
+            "own_bits": _lists(*_joined([bitmap(s, t) for s, t in zip(sets, tops, strict=True)])),
+            "above_bits": _lists(*_joined([bitmap(s, band_of(t + 1)[2]) for s, t in zip(sets, tops, strict=True)])),
         }
 
     return map_texts(docs, compute, "shingles array<long>, own_bits array<long>, above_bits array<long>", ["doc_id"])

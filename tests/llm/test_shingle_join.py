@@ -83,5 +83,15 @@ def test_close_sets_share_a_part_whatever_two_sets_leave_out(percent):
             assert len(shared) > 0 and sum(2 if k & np.uint64(3) == 1 else 1 for k in a if int(k >> np.uint64(3)) in shared) > spare_a + spare_b
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_sets_posted_together_get_the_postings_of_each_alone(percent):
+    r = np.random.default_rng(2)
+    sets = [distinct(mixed(r.integers(1, 2**62, size).astype(np.uint64))) for size in (0, 1, 2, 700, 0, 0, 3, 12, 12, 99, 5000, 40, 0)]
+    keys, bounds = shingle_join.parts(np.concatenate(sets), percent, np.append(0, np.cumsum([len(s) for s in sets])))
+    assert len(bounds) == len(sets) + 1 and bounds[-1] == len(keys)
+    for s, a, b in zip(sets, bounds[:-1], bounds[1:], strict=True):
+        assert sorted(keys[a:b]) == sorted(shingle_join.parts(s, percent))
+
+
 def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
