hard_negatives: find out for many queries at once whether ranges narrow a slice

Symptom: The search for negatives spent most of its time in Python, more than half of it before any vector was scored.
Evidence: On 51,282 vectors with 64 components, within_reach ran 66,690 times and took 7.6 of 13.9 seconds, though most ranges were too wide to help. Another 2.2 seconds went into picking the best scores of queries that had no more fitting rows than wanted.
Fix: One pass over the coordinates tells for up to 256 queries which of them have narrow ranges; only those look their rows up. The best scores are picked only where more rows fit than are wanted.
Effect: at 0.6 GB of input CPU 116 -> 154 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1530 -> 894 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 113 -> 133 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -41,6 +41,25 @@ def whole_components(column: pa.ChunkedArray, scale: float, dimensions: int) ->
     return out
 
 
+def _axis_ranges(queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's largest coordinates, and the least and greatest value there of a direction with a cosine of at least `least`."""
+    focus = np.argsort(-np.abs(queries), axis=1)[:, :FOCUS]
+    to_axis = np.arccos(np.clip(np.take_along_axis(queries, focus, 1), -1, 1))
+    apart = np.arccos(np.clip(least, -1, 1))[:, None] + 1e-7
+    return focus, np.cos(np.minimum(np.pi, to_axis + apart)) - 1e-9, np.cos(np.maximum(0, to_axis - apart)) + 1e-9
+
+
+def can_narrow(queries: np.ndarray, least: np.ndarray, directions: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For which queries within_reach finds rows. One pass over the coordinates decides it for all of them."""
+    focus, low, high = _axis_ranges(queries, least)
+    fewest = np.full(len(queries), len(directions))
+    for f in np.unique(focus):
+        q, i = np.nonzero(focus == f)
+        begin, end = np.searchsorted(directions[order[:, f], f], (low[q, i], high[q, i]))
+        fewest[q] = np.minimum(fewest[q], end - begin)
+    return (least > 0) & (2 * fewest <= len(directions))
+
+
 def within_reach(query: np.ndarray, least: float, directions: np.ndarray, order: np.ndarray) -> np.ndarray | None:
     """Rows whose direction can have a cosine of at least `least` with the query's; None if that may be most of them.
 
@@ -48,9 +67,7 @@ def within_reach(query: np.ndarray, least: float, directions: np.ndarray, order:
     """
     if least <= 0:
         return None
-    focus = np.argsort(-np.abs(query))[:FOCUS]
-    to_axis, apart = np.arccos(np.clip(query[focus], -1, 1)), math.acos(min(1, least)) + 1e-7
-    low, high = np.cos(np.minimum(np.pi, to_axis + apart)) - 1e-9, np.cos(np.maximum(0, to_axis - apart)) + 1e-9
+    focus, low, high = (x[0] for x in _axis_ranges(query[None], np.array([least])))
     ends = [np.searchsorted(directions[:, f], (a, b), sorter=order[:, f]) for f, a, b in zip(focus, low, high, strict=True)]
     n, narrowest = min((b - a, i) for i, (a, b) in enumerate(ends))
     if 2 * n > len(directions):
@@ -87,23 +104,26 @@ def _search(k: int, same: bool, scale: float, dimensions: int) -> Callable[[pa.T
             directions = part / np.maximum(lengths[at : at + SLICE, None], 1e-300)
             order = np.argsort(directions, axis=0)
             for begin in range(0, len(asked), TOGETHER):
-                dense, found = [], []
-                for q in range(begin, min(begin + TOGETHER, len(asked))):
-                    if floor[q] > norms[q] * longest * (1 + 1e-9):
-                        continue
-                    least = floor[q] / (norms[q] * longest) if norms[q] * longest else 0
-                    near = within_reach(asked[q] / max(norms[q], 1e-300), least, directions, order)
-                    if near is None:
-                        dense.append(q)
-                    else:
-                        found.append((np.full(len(near), q), near, part[near] @ asked[q]))
+                block = np.arange(begin, min(begin + TOGETHER, len(asked)))
+                block = block[floor[block] <= norms[block] * longest * (1 + 1e-9)]
+                reach = norms[block] * longest
+                least = np.divide(floor[block], reach, out=np.zeros(len(block)), where=reach > 0)
+                units = asked[block] / np.maximum(norms[block, None], 1e-300)
+                narrow = can_narrow(units, least, directions, order)
+                dense, found = block[~narrow], []
+                for q, unit, cosine in zip(block[narrow], units[narrow], least[narrow], strict=True):
+                    near = within_reach(unit, cosine, directions, order)
+                    found.append((np.full(len(near), q), near, part[near] @ asked[q]))
                 scores = asked[dense] @ part.T
                 fits = ((labels[at : at + SLICE] == label[dense][:, None]) == same) & (scores >= floor[dense][:, None]) & (scores <= high[dense][:, None])
                 scores[~fits | (ids[at : at + SLICE] == anchor[dense][:, None])] = -np.inf
-                if len(part) > k:
-                    scores[scores < np.partition(scores, -k, axis=1)[:, -k:].min(1)[:, None]] = -np.inf
+                many = np.flatnonzero(fits.sum(1) > k)
+                if len(many):
+                    rivals = scores[many]
+                    rivals[rivals < np.partition(rivals, -k, axis=1)[:, -k:].min(1)[:, None]] = -np.inf
+                    scores[many] = rivals
                 i, j = np.nonzero(scores > -np.inf)
-                found.append((np.array(dense, np.int64)[i], j, scores[i, j]))
+                found.append((dense[i], j, scores[i, j]))
                 q, j, s = (np.concatenate(x) for x in zip(*found, strict=True))
                 fits = ((labels[at + j] == label[q]) == same) & (s >= floor[q]) & (s <= high[q]) & (ids[at + j] != anchor[q])
                 query, score, row_id = (np.concatenate(x) for x in ((query, q[fits]), (score, s[fits]), (row_id, ids[at + j[fits]])))

@@ -54,5 +54,22 @@ def test_ranges_of_coordinates_lose_nothing():
     assert narrowed > 200
 
 
+def test_one_pass_tells_which_queries_have_narrow_ranges():
+    r = np.random.default_rng(7)
+    directions = r.normal(size=(500, 6))
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    order = np.argsort(directions, axis=0)
+    queries, least = directions[:300], r.choice([-np.inf, -0.5, 0, 0.2, 0.6, 0.8, 0.97, 1, 1.1], 300)
+    alone = [mining.within_reach(q, x, directions, order) is not None for q, x in zip(queries, least, strict=True)]
+    assert mining.can_narrow(queries, least, directions, order).tolist() == alone
+    assert 0 < sum(alone) < 300
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(10, [1.0, 0.0], 0, "x")] * 2 + [(1, [1.0, 0.5], 0, "x"), (None, [1.0, 0.0], 0, "x")] + [(2, [0.5, 1.0], 1, "x")] * 2 + [(None, [0.5, 0.0], 1, "x")]
+    got = mining.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 10)
+    assert sorted(tuple(r) for r in got.collect()) == [(10, 1, 1, 2, 65536, 32768), (10, 1, 2, 2, 65536, 32768)]
+
+
 def test_no_vectors(spark):
     assert mining.hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).collect() == []
