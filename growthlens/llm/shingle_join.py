@@ -118,7 +118,9 @@ def parts(values: np.ndarray, percent: int, bounds: np.ndarray | None = None) ->
 
 def _sets(texts: Texts, width: int) -> list[np.ndarray]:
     words = texts.word_hashes(fold=True)
-    return [distinct(shingles(words[a:b], width)) for a, b in zip(texts.firsts[:-1], texts.firsts[1:], strict=True)]
+    # One call hashes the runs of all texts; those that reach into the next text are left out. A text shorter than a run is one shingle.
+    runs = shingles(words, width)
+    return [distinct(runs[a : b - width + 1] if b - a >= width else shingles(words[a:b], width)) for a, b in zip(texts.firsts[:-1], texts.firsts[1:], strict=True)]
 
 
 def _joined(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

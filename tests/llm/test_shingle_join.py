@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthlens.llm import shingle_join
-from growthlens.llm.texts import distinct, mixed
+from growthlens.llm.texts import Texts, distinct, mixed, shingles
 
 SCHEMA = "doc_id long, text string, part string, component string"
 
@@ -93,5 +94,14 @@ def test_sets_posted_together_get_the_postings_of_each_alone(percent):
         assert sorted(keys[a:b]) == sorted(shingle_join.parts(s, percent))
 
 
+@pytest.mark.parametrize("texts", [["a b c d e", "", "a b", None, "a b c d", "b c d e f a b c d e", "d", "a b c"], ["a", None, "b"], ["", " "]])
+def test_no_shingle_reaches_into_the_next_text(texts, monkeypatch):
+    alone = [distinct(shingles(Texts(pa.array([t], pa.string())).word_hashes(fold=True), 4)).tolist() for t in texts]
+    hashed = []
+    monkeypatch.setattr(shingle_join, "shingles", lambda words, width: hashed.append(len(words)) or shingles(words, width))
+    assert [s.tolist() for s in shingle_join._sets(Texts(pa.array(texts, pa.string())), 4)] == alone
+    assert all(n < 4 for n in hashed[1:])
+
+
 def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
